@@ -13,7 +13,7 @@ def valid_date(text: Column) -> Column:
 
     No white space is accepted and impossible days (2013-02-30, 2019-13-01) give null.
     """
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def release_year(text: Column) -> Column:
