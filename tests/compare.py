@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 
 import numpy as np
@@ -13,6 +14,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, (np.floating,)):
         return None if math.isnan(float(v)) else float(v)
     if isinstance(v, (np.integer,)):
