@@ -30,4 +30,4 @@ def epoch_to_utc_ntz(seconds: Column) -> Column:
 
     Built by adding seconds to the NTZ epoch, so the session time zone plays no part.
     """
-    return F.timestampadd("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
