@@ -31,10 +31,11 @@ def preprocess_catalogue(spark: SparkSession, data_dir: str, stage_root: str | N
     )
 
 
-def engineer_features(spark: SparkSession, data_dir: str, k: int = 25, as_of_year: int = 2026) -> DataFrame:
+def engineer_features(spark: SparkSession, data_dir: str, k: int = 25, as_of_year: int = 2026,
+                      stage_root: str | None = None) -> DataFrame:
     """Standardised model features of every film, the ``k`` best by F statistic against revenue."""
     return feature_table.engineer_features(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"),
-                                           k, as_of_year)
+                                           _store(spark, "engineer_features", stage_root), k, as_of_year)
 
 
 def eda_report(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:

@@ -14,17 +14,17 @@ from cinelytics.functions.dates import valid_date
 
 def list_columns(movies: DataFrame) -> DataFrame:
     """Arrays, first elements and sizes of the five text-encoded list columns."""
-    df = movies
-    for src, arr in (("genres", "genres_list"), ("keywords", "keywords_list"), ("production_companies", "companies_list"),
-                     ("production_countries", "countries_list"), ("spoken_languages", "languages_list")):
-        df = df.withColumn(arr, lists.list_names(F.col(src)))
-    for arr, main in (("genres_list", "main_genre"), ("companies_list", "main_company"),
-                      ("countries_list", "main_country"), ("languages_list", "main_language")):
-        df = df.withColumn(main, lists.first_or_unknown(F.col(arr)))
-    for arr, cnt in (("genres_list", "genre_count"), ("keywords_list", "keyword_count"), ("companies_list", "company_count"),
-                     ("countries_list", "country_count"), ("languages_list", "language_count")):
-        df = df.withColumn(cnt, F.size(arr))
-    return df
+    arrays = {arr: lists.list_names(F.col(src)) for src, arr in (
+        ("genres", "genres_list"), ("keywords", "keywords_list"), ("production_companies", "companies_list"),
+        ("production_countries", "countries_list"), ("spoken_languages", "languages_list"))}
+    df = movies.withColumns(arrays)
+    derived = {main: lists.first_or_unknown(F.col(arr)) for arr, main in (
+        ("genres_list", "main_genre"), ("companies_list", "main_company"),
+        ("countries_list", "main_country"), ("languages_list", "main_language"))}
+    derived.update({cnt: F.size(arr) for arr, cnt in (
+        ("genres_list", "genre_count"), ("keywords_list", "keyword_count"), ("companies_list", "company_count"),
+        ("countries_list", "country_count"), ("languages_list", "language_count"))})
+    return df.withColumns(derived)
 
 
 def date_features(df: DataFrame, as_of_year: int = 2026, date_col: str = "release_date") -> DataFrame:
@@ -36,23 +36,22 @@ def date_features(df: DataFrame, as_of_year: int = 2026, date_col: str = "releas
     def flag(cond: Column) -> Column:
         return F.when(F.col("_d").isNotNull(), cond.cast("int"))
 
-    return (
-        out.withColumn("year", F.year("_d"))
-        .withColumn("month", m)
-        .withColumn("day", F.dayofmonth("_d"))
-        .withColumn("quarter", qr)
-        .withColumn("dayofweek", F.weekday("_d"))
-        .withColumn("is_weekend", flag(F.weekday("_d") >= 5))
-        .withColumn("movie_age", (F.lit(as_of_year) - F.year("_d")).cast("int"))
-        .withColumn("is_summer", flag(m.between(5, 8)))
-        .withColumn("is_winter", flag(m.isin(11, 12, 1)))
-        .withColumn("is_holiday", flag(m.isin(11, 12)))
-        .withColumn("month_sin", F.sin(2 * math.pi * m / 12))
-        .withColumn("month_cos", F.cos(2 * math.pi * m / 12))
-        .withColumn("quarter_sin", F.sin(2 * math.pi * qr / 4))
-        .withColumn("quarter_cos", F.cos(2 * math.pi * qr / 4))
-        .drop("_d")
-    )
+    return out.withColumns({
+        "year": F.year("_d"),
+        "month": m,
+        "day": F.dayofmonth("_d"),
+        "quarter": qr,
+        "dayofweek": F.weekday("_d"),
+        "is_weekend": flag(F.weekday("_d") >= 5),
+        "movie_age": (F.lit(as_of_year) - F.year("_d")).cast("int"),
+        "is_summer": flag(m.between(5, 8)),
+        "is_winter": flag(m.isin(11, 12, 1)),
+        "is_holiday": flag(m.isin(11, 12)),
+        "month_sin": F.sin(2 * math.pi * m / 12),
+        "month_cos": F.cos(2 * math.pi * m / 12),
+        "quarter_sin": F.sin(2 * math.pi * qr / 4),
+        "quarter_cos": F.cos(2 * math.pi * qr / 4),
+    }).drop("_d")
 
 
 RUNTIME_BUCKETS = [("Short", 1), ("Medium", 2), ("Long", 3), ("Very Long", 4)]

@@ -31,6 +31,8 @@ def tiered_fill(df: DataFrame, columns: list[str], group_col: str, low: float =
         gm = df.filter(F.col(group_col).isNotNull()).groupBy(group_col).agg(
             *[F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(f"__gm_{c}") for c in grouped])
         out = out.join(gm, group_col, "left")
+    # One projection, so every flag reads the column before it is filled.
+    new_cols = {}
     for c in columns:
         x = F.col(c).cast("double")
         med = F.lit(s[f"{c}__median"]).cast("double")
@@ -43,8 +45,9 @@ def tiered_fill(df: DataFrame, columns: list[str], group_col: str, low: float =
             filled, flag = F.coalesce(x, F.col(f"__gm_{c}"), med), F.lit(0)
         else:
             filled, flag = F.coalesce(x, F.lit(-1.0)), x.isNull().cast("int")
-        out = out.withColumn(c, filled).withColumn(f"{c}_missing", flag.cast("int"))
-    return out.drop(*[f"__gm_{c}" for c in grouped])
+        new_cols[c] = filled
+        new_cols[f"{c}_missing"] = flag.cast("int")
+    return out.withColumns(new_cols).drop(*[f"__gm_{c}" for c in grouped])
 
 
 def mean_fill(df: DataFrame, columns: list[str], max_null_share: float = 0.5) -> DataFrame:

@@ -46,15 +46,16 @@ def flags(df: DataFrame, columns: list[str], t: float = 3.0, k: float = 1.5) ->
     """``<c>_z`` (|z| > t with sample std; 0 when std is 0) and ``<c>_iqr`` flags."""
     z = zscore_bounds(df, columns, t)
     q = quartile_fences(df, columns, k)
-    out = df
+    new_cols = {}
     for c in columns:
         m, s, _, _ = z[c]
         if s is None or s == 0 or m is None:
             zf = F.lit(0)
         else:
             zf = F.coalesce((F.abs((F.col(c) - F.lit(m)) / F.lit(s)) > t).cast("int"), F.lit(0))
-        out = out.withColumn(f"{c}_z", zf.cast("int")).withColumn(f"{c}_iqr", outside(F.col(c), *q[c]).cast("int"))
-    return out
+        new_cols[f"{c}_z"] = zf.cast("int")
+        new_cols[f"{c}_iqr"] = outside(F.col(c), *q[c]).cast("int")
+    return df.withColumns(new_cols)
 
 
 def any_outside(bounds: dict) -> "F.Column":

@@ -7,9 +7,10 @@ chosen standardised features.
 Scale notes: per-director and per-actor means are grouped aggregates with
 map-side partial aggregation, so a director or actor that appears on a third of
 all films is combined inside each task before the shuffle; the join back to
-films uses Spark's adaptive skew-join splitting. Scaling and selection each
-need one aggregate pass whose result is two numbers (or one correlation) per
-candidate column, so the driver only ever sees a few hundred values.
+films uses Spark's adaptive skew-join splitting. The candidate columns are
+written once as a stage table; scaling and selection are then one aggregate
+pass each over that table (a few numbers per candidate reach the driver), and
+the joins never run more than once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from cinelytics.functions import lists
 from cinelytics.jobs.catalogue import IMPORTANT_KEYWORDS, MAJOR_STUDIOS
 from cinelytics.operators import features, films
 from cinelytics.operators.stats import first_row
+from cinelytics.sources import StageStore
 
 TARGET = "revenue"
 # Columns derived from the target; they never enter the candidate set.
@@ -72,12 +74,13 @@ def actor_features(df: DataFrame) -> DataFrame:
 
 def text_features(df: DataFrame) -> DataFrame:
     """Lengths and word counts of title, overview and tagline (0 for missing text)."""
-    out = df
+    cols = {}
     for c in ("title", "overview", "tagline"):
         t = F.col(c)
-        out = out.withColumn(f"{c}_length", F.coalesce(F.length(t), F.lit(0))).withColumn(
-            f"{c}_words", F.coalesce(F.size(F.filter(F.split(t, r"\s+"), lambda w: w != "")), F.lit(0)))
-    return out.withColumn("has_tagline", F.col("tagline").isNotNull().cast("int"))
+        cols[f"{c}_length"] = F.coalesce(F.length(t), F.lit(0))
+        cols[f"{c}_words"] = F.coalesce(F.size(F.filter(F.split(t, r"\s+"), lambda w: w != "")), F.lit(0))
+    cols["has_tagline"] = F.col("tagline").isNotNull().cast("int")
+    return df.withColumns(cols)
 
 
 def keyword_features(df: DataFrame) -> DataFrame:
@@ -87,15 +90,15 @@ def keyword_features(df: DataFrame) -> DataFrame:
 
 
 def interactions(df: DataFrame) -> DataFrame:
-    out = df
-    for g in INTERACTION_GENRES:
-        out = out.withColumn(f"budget_genre_{g.lower()}", F.col("budget") * F.col(features.flag_name("genre_", g)))
-    return (
-        out.withColumn("budget_major_studio", F.col("budget") * F.col("has_major_studio"))
-        .withColumn("director_revenue_budget", F.col("director_avg_revenue") * F.col("budget"))
-        .withColumn("rating_vote_interaction", F.col("vote_average") * F.col("vote_count"))
-        .withColumn("year_genre_difference", (F.col("year") - 2000) * F.col("genre_code"))
-    )
+    cols = {f"budget_genre_{g.lower()}": F.col("budget") * F.col(features.flag_name("genre_", g))
+            for g in INTERACTION_GENRES}
+    cols.update({
+        "budget_major_studio": F.col("budget") * F.col("has_major_studio"),
+        "director_revenue_budget": F.col("director_avg_revenue") * F.col("budget"),
+        "rating_vote_interaction": F.col("vote_average") * F.col("vote_count"),
+        "year_genre_difference": (F.col("year") - 2000) * F.col("genre_code"),
+    })
+    return df.withColumns(cols)
 
 
 def numeric_candidates(df: DataFrame, exclude: set[str]) -> list[str]:
@@ -104,12 +107,21 @@ def numeric_candidates(df: DataFrame, exclude: set[str]) -> list[str]:
 
 
 def scale(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Mean-fill then z-score each column with the population deviation (0 when it is constant)."""
-    s = first_row(df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in columns],
-                         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in columns]))
+    """Mean-fill then z-score each column (0 when it is constant).
+
+    The spread is that of the filled column: filling with the mean adds no
+    squared deviation, so its population variance is the raw variance times the
+    non-null share. One aggregate pass gives every statistic.
+    """
+    s = first_row(df.agg(F.count(F.lit(1)).alias("__n"),
+                         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in columns],
+                         *[F.var_pop(F.col(c).cast("double")).alias(f"v_{c}") for c in columns],
+                         *[F.count(F.col(c)).alias(f"c_{c}") for c in columns]))
+    n = s.get("__n") or 0
     cols = []
     for c in columns:
-        mean, sd = s.get(f"m_{c}"), s.get(f"s_{c}")
+        mean, var = s.get(f"m_{c}"), s.get(f"v_{c}")
+        sd = math.sqrt(var * s[f"c_{c}"] / n) if var else 0.0
         x = F.coalesce(F.col(c).cast("double"), F.lit(mean if mean is not None else 0.0))
         cols.append((F.lit(0.0) if not sd else (x - F.lit(mean)) / F.lit(sd)).alias(c))
     rest = [c for c in df.columns if c not in set(columns)]
@@ -135,15 +147,22 @@ def select_by_f_score(df: DataFrame, columns: list[str], k: int) -> list[tuple[s
     return scored[:k]
 
 
-def engineer_features(movies: DataFrame, credits: DataFrame, k: int = 25, as_of_year: int = 2026) -> DataFrame:
-    df = base_films(movies, credits, as_of_year)
-    df = encode(df)
-    df = director_features(df)
-    df = actor_features(df)
-    df = text_features(df)
-    df = keyword_features(df)
-    df = interactions(df)
-    candidates = numeric_candidates(df, LEAKAGE)
-    scaled = scale(df.select("id", TARGET, *candidates), candidates)
+def engineer_features(movies: DataFrame, credits: DataFrame, store: StageStore, k: int = 25,
+                      as_of_year: int = 2026) -> DataFrame:
+    """Build every candidate once into a stage table; scaling and selection then read that table."""
+
+    def candidates_table() -> DataFrame:
+        df = base_films(movies, credits, as_of_year)
+        df = encode(df)
+        df = director_features(df)
+        df = actor_features(df)
+        df = text_features(df)
+        df = keyword_features(df)
+        df = interactions(df)
+        return df.select("id", TARGET, *numeric_candidates(df, LEAKAGE))
+
+    table = store.run("candidates", candidates_table)
+    candidates = numeric_candidates(table, LEAKAGE)
+    scaled = scale(table, candidates)
     chosen = [c for c, _ in select_by_f_score(scaled, candidates, k)]
     return scaled.select("id", F.col(TARGET).cast("double").alias(TARGET), *chosen)
