@@ -10,7 +10,7 @@ from cinelytics.functions import lists, money
 from cinelytics.functions.dates import valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.jobs.catalogue import MAJOR_STUDIOS
-from cinelytics.operators import features, films, stats
+from cinelytics.operators import features, films, ranking, stats
 from cinelytics.sources import read_table
 
 NUMERIC_COLUMNS = ["id", "budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
@@ -148,7 +148,7 @@ def studio_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue", F.explode(F.array_distinct(lists.list_names(F.col("production_companies")))).alias("company"))
     g = f.groupBy("company").agg(F.count("*").alias("films"), F.sum("revenue").alias("total_revenue"),
                                  F.avg("revenue").alias("mean_revenue"))
-    return g.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("total_revenue"))).cast("int"))
+    return ranking.global_dense_rank(g, ["total_revenue"], [False], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 STUDIO_REVENUE_RANKING_SQL = f"""

@@ -25,3 +25,19 @@ def test_outlier_flags_mark_the_extreme_row(spark):
     assert out[5]["v_iqr"] == 1 and out[5]["v_z"] == 1
     assert all(out[i]["v_iqr"] == 0 for i in range(5))
     assert out[6]["v_z"] == 0
+
+
+def test_global_ranks_match_a_sorted_list(spark):
+    from pyspark.sql import functions as F
+
+    from cinelytics.operators import ranking
+
+    # Made-up values with ties, nulls and a repeated hot value.
+    vals = [5.0, None, 3.0, 5.0, 7.0, 3.0, None, 1.0] + [2.0] * 30
+    df = spark.createDataFrame(list(enumerate(vals)), "id int, v double")
+    rows = ranking.global_row_number(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], "rn", partitions=5).collect()
+    ordered = sorted(enumerate(vals), key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
+    assert {r["id"]: r["rn"] for r in rows} == {i: pos + 1 for pos, (i, _) in enumerate(ordered)}
+    dense = {r["id"]: r["dr"] for r in ranking.global_dense_rank(df, ["v"], [False], "dr").collect()}
+    distinct = sorted({v for v in vals if v is not None}, reverse=True) + [None]
+    assert dense == {i: distinct.index(v) + 1 for i, v in enumerate(vals)}
