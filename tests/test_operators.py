@@ -41,3 +41,26 @@ def test_global_ranks_match_a_sorted_list(spark):
     dense = {r["id"]: r["dr"] for r in ranking.global_dense_rank(df, ["v"], [False], "dr").collect()}
     distinct = sorted({v for v in vals if v is not None}, reverse=True) + [None]
     assert dense == {i: distinct.index(v) + 1 for i, v in enumerate(vals)}
+
+
+def test_exact_quantiles_match_spark_percentile(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from cinelytics.operators import quantiles
+
+    rnd = random.Random(7)
+    # Made-up values: one hot group, a null group key, repeated values and nulls.
+    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(600)]
+    rows += [(g, rnd.choice([None, float(rnd.randint(-5, 5))])) for g in ("a", "b", None) for _ in range(25)]
+    rows += [("single", 4.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r["g"]: [round(x, 9) for x in r["q"]]
+           for r in quantiles.exact_quantiles(df.withColumnRenamed("v", "value"), probs, ["g"], partitions=7).collect()}
+    want = {r["g"]: [round(x, 9) for x in r["q"]] for r in df.groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect() if r["q"] is not None}
+    assert got == want
+    overall = quantiles.column_quantiles(df, ["v"], [0.5])
+    assert round(overall["v"][0], 9) == round(df.agg(F.percentile("v", F.lit(0.5))).first()[0], 9)
