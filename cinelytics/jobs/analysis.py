@@ -10,7 +10,7 @@ from cinelytics.functions import lists, money
 from cinelytics.functions.dates import valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.jobs.catalogue import MAJOR_STUDIOS
-from cinelytics.operators import features, films, ranking, stats
+from cinelytics.operators import features, films, quantiles, ranking, stats
 from cinelytics.sources import read_table
 
 NUMERIC_COLUMNS = ["id", "budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
@@ -182,7 +182,8 @@ def director_profile(spark: SparkSession, data_dir: str, approx: bool = False) -
 
     Statistics are one grouped aggregate (partially aggregated per task, so a
     very prolific director or the 'Unknown' group does not sit in one task's
-    memory except for the exact median's value map) joined back on director.
+    memory) joined back on director; exact medians come from the distributed
+    quantile operator, which spreads a large group over range partitions.
     """
     f = _films_credits(spark, data_dir).select(
         "id", "revenue", "budget", "vote_average", lists.director_or_unknown(F.col("crew")).alias("director"),
@@ -190,13 +191,21 @@ def director_profile(spark: SparkSession, data_dir: str, approx: bool = False) -
         money.roi(F.col("revenue"), F.col("budget")).alias("roi"),
     )
     rev = F.col("revenue").cast("double")
-    median = F.percentile_approx(rev, 0.5, 100_000) if approx else F.percentile(rev, F.lit(0.5))
+    medians = None
+    if approx:
+        extra = [F.percentile_approx(rev, 0.5, 100_000).alias("dir_median_revenue")]
+    else:
+        extra = []
+        medians = quantiles.exact_quantiles(f.select("director", rev.alias("value")), [0.5], ["director"]).select(
+            "director", F.col("q")[0].alias("dir_median_revenue"))
     per_dir = f.groupBy("director").agg(
         F.count("*").alias("dir_films"), F.avg("revenue").alias("dir_mean_revenue"),
-        median.alias("dir_median_revenue"), F.stddev_samp("revenue").alias("dir_std_revenue"),
+        *extra, F.stddev_samp("revenue").alias("dir_std_revenue"),
         F.avg("roi").alias("dir_mean_roi"), F.avg("budget").alias("dir_mean_budget"),
         F.avg("vote_average").alias("dir_mean_rating"), F.min("year").alias("dir_first_year"),
     )
+    if medians is not None:
+        per_dir = per_dir.join(medians, "director", "left")
     return f.join(per_dir, "director").select(
         "id", "director", "dir_films", "dir_mean_revenue", "dir_median_revenue", "dir_std_revenue", "dir_mean_roi",
         "dir_mean_budget", "dir_mean_rating", "dir_first_year",
@@ -343,7 +352,9 @@ def column_quantiles(spark: SparkSession, data_dir: str, table: str = "ratings",
                      probabilities: list[float] | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of one column at the given probabilities."""
     probs = probabilities or DEFAULT_PROBABILITIES
-    one = read_table(spark, data_dir, table).agg(stats.quantile_expr(F.col(column).cast("double"), probs).alias("qs"))
+    values = read_table(spark, data_dir, table).select(F.lit(1).alias("k"), F.col(column).cast("double").alias("value"))
+    anchor = spark.createDataFrame([(1,)], "k int")
+    one = anchor.join(quantiles.exact_quantiles(values, probs, ["k"]), "k", "left").select(F.col("q").alias("qs"))
     return one.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
                                              F.coalesce(F.col("qs"), F.array(*[F.lit(None).cast("double")] * len(probs)))
                                              .alias("quantile"))).alias("z")).select("z.p", "z.quantile")
@@ -448,7 +459,8 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot summary of revenue by release month: quartiles, 1.5 IQR whiskers, outlier count."""
     f = _films(spark, data_dir).select(F.month(valid_date(F.col("release_date"))).alias("month"),
                                        F.col("revenue").cast("double").alias("v")).filter(F.col("month").isNotNull())
-    q3 = f.groupBy("month").agg(stats.quantile_expr(F.col("v"), [0.25, 0.5, 0.75]).alias("q"), F.count("*").alias("films"))
+    q3 = f.groupBy("month").agg(F.count("*").alias("films")).join(
+        quantiles.exact_quantiles(f.withColumnRenamed("v", "value"), [0.25, 0.5, 0.75], ["month"]), "month", "left")
     q3 = q3.select("month", "films", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q3 = q3.withColumn("lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))

@@ -1,10 +1,11 @@
-"""Missing-value treatment: statistics in one aggregate, then a single fill projection."""
+"""Missing-value treatment: column statistics (exact medians without a single-task merge), then one fill projection."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.operators.quantiles import column_quantiles, exact_quantiles, stacked
 from cinelytics.operators.stats import first_row
 
 
@@ -12,9 +13,19 @@ def null_rates_and_medians(df: DataFrame, columns: list[str]) -> dict:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in columns:
         x = F.col(c).cast("double")
-        aggs += [F.count_if(x.isNull()).alias(f"{c}__nulls"), F.percentile(x, F.lit(0.5)).alias(f"{c}__median"),
-                 F.avg(x).alias(f"{c}__mean")]
-    return first_row(df.agg(*aggs))
+        aggs += [F.count_if(x.isNull()).alias(f"{c}__nulls"), F.avg(x).alias(f"{c}__mean")]
+    out = first_row(df.agg(*aggs))
+    for c, q in column_quantiles(df, columns, [0.5]).items():
+        out[f"{c}__median"] = None if q is None else q[0]
+    return out
+
+
+def group_medians(df: DataFrame, columns: list[str], group_col: str, prefix: str) -> DataFrame:
+    """One row per non-null group with ``<prefix><column>`` = the group's exact median of each column."""
+    q = exact_quantiles(stacked(df.filter(F.col(group_col).isNotNull()), columns, [group_col]), [0.5],
+                        [group_col, "column"])
+    return q.groupBy(group_col).pivot("column", list(columns)).agg(F.first(F.col("q")[0])).select(
+        group_col, *[F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
 def tiered_fill(df: DataFrame, columns: list[str], group_col: str, low: float = 0.10, high: float = 0.30) -> DataFrame:
@@ -28,9 +39,7 @@ def tiered_fill(df: DataFrame, columns: list[str], group_col: str, low: float =
     grouped = [c for c in columns if low <= rate[c] < high]
     out = df
     if grouped:
-        gm = df.filter(F.col(group_col).isNotNull()).groupBy(group_col).agg(
-            *[F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(f"__gm_{c}") for c in grouped])
-        out = out.join(gm, group_col, "left")
+        out = out.join(group_medians(df, grouped, group_col, "__gm_"), group_col, "left")
     # One projection, so every flag reads the column before it is filled.
     new_cols = {}
     for c in columns:
@@ -83,9 +92,9 @@ def categorical_fill(df: DataFrame, categorical: list[str], text: list[str], max
 
 
 def group_median_fill(df: DataFrame, c: str, group_col: str, out_col: str) -> DataFrame:
-    overall = first_row(df.agg(F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias("m"))).get("m")
-    gm = df.filter(F.col(group_col).isNotNull()).groupBy(group_col).agg(
-        F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias("__gm"))
+    q = column_quantiles(df, [c], [0.5])[c]
+    overall = None if q is None else q[0]
+    gm = group_medians(df, [c], group_col, "__gm_").withColumnRenamed(f"__gm_{c}", "__gm")
     return df.join(gm, group_col, "left").withColumn(
         out_col, F.coalesce(F.col(c).cast("double"), F.col("__gm"), F.lit(overall).cast("double"))).drop("__gm")
 

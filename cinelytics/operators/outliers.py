@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.operators.quantiles import column_quantiles
 from cinelytics.operators.stats import first_row, outside, quartile_fences, zscore_bounds
 
 
@@ -82,8 +83,7 @@ def cap(df: DataFrame, columns: list[str], method: str = "z", side: str = "both"
 
 
 def winsorize(df: DataFrame, columns: list[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
-    s = first_row(df.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(lower), F.lit(upper))).alias(c)
-                           for c in columns]))
+    s = column_quantiles(df, columns, [lower, upper])
     out = df
     for c in columns:
         qs = s.get(c)

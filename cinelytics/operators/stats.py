@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.operators.quantiles import column_quantiles, exact_quantiles, stacked
+
 
 def quantile_expr(c: Column, probs: list[float], approx: bool = False, accuracy: int = 100_000) -> Column:
     if approx:
@@ -27,34 +29,51 @@ def long_form(one_row: DataFrame, columns: list[str], metrics: list[str], label:
     return one_row.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def _with_exact_quantiles(base: DataFrame, df: DataFrame, columns: list[str], names: list[str],
+                          probs: list[float]) -> DataFrame:
+    """Join exact distributed quantiles of each column onto a per-column frame keyed by ``column``."""
+    q = exact_quantiles(stacked(df, columns), probs, ["column"])
+    return base.join(q, "column", "left").select(
+        *base.columns, *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
 def describe(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
-    """count, mean, sample std, min, q25, q50, q75, max per column (values as doubles)."""
+    """count, mean, sample std, min, q25, q50, q75, max per column (values as doubles).
+
+    Exact quartiles come from the distributed quantile operator; ``approx=True``
+    uses ``percentile_approx`` inside the single aggregate instead.
+    """
+    names = ["q25", "q50", "q75"]
+    order = ["column", "count", "mean", "std", "min", *names, "max"]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"), quantile_expr(x, [0.25, 0.5, 0.75], approx).alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
+        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
+                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+        if approx:
+            aggs.append(quantile_expr(x, [0.25, 0.5, 0.75], True).alias(f"{c}__q"))
     one = df.agg(*aggs)
-    for c in columns:
-        for i, name in enumerate(("q25", "q50", "q75")):
-            one = one.withColumn(f"{c}__{name}", F.col(f"{c}__q")[i])
-    return long_form(one, columns, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+    if approx:
+        one = one.withColumns({f"{c}__{n}": F.col(f"{c}__q")[i] for c in columns for i, n in enumerate(names)})
+        return long_form(one, columns, order[1:])
+    base = long_form(one, columns, ["count", "mean", "std", "min", "max"])
+    return _with_exact_quantiles(base, df, columns, names, [0.25, 0.5, 0.75]).select(*order)
 
 
 def range_checks(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
     """min, max, mean, median and sample std per column."""
+    order = ["column", "min", "max", "mean", "median", "std"]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        aggs += [
-            F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
-            (F.percentile(x, F.lit(0.5)) if not approx else F.percentile_approx(x, 0.5, 100_000)).alias(f"{c}__median"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-        ]
-    return long_form(df.agg(*aggs), columns, ["min", "max", "mean", "median", "std"])
+        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
+                 F.stddev_samp(x).alias(f"{c}__std")]
+        if approx:
+            aggs.append(F.percentile_approx(x, 0.5, 100_000).alias(f"{c}__median"))
+    if approx:
+        return long_form(df.agg(*aggs), columns, order[1:])
+    base = long_form(df.agg(*aggs), columns, ["min", "max", "mean", "std"])
+    return _with_exact_quantiles(base, df, columns, ["median"], [0.5]).select(*order)
 
 
 def first_row(df: DataFrame) -> dict:
@@ -64,10 +83,8 @@ def first_row(df: DataFrame) -> dict:
 
 
 def quartile_fences(df: DataFrame, columns: list[str], k: float = 1.5) -> dict[str, tuple[float | None, float | None]]:
-    """IQR fences (q1 - k*iqr, q3 + k*iqr) per column from one aggregate."""
-    stats = first_row(df.agg(*[
-        F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in columns
-    ]))
+    """IQR fences (q1 - k*iqr, q3 + k*iqr) per column from one exact distributed quantile pass."""
+    stats = column_quantiles(df, columns, [0.25, 0.75])
     out = {}
     for c in columns:
         qs = stats.get(c)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions import lists
 from cinelytics.jobs.quality import clean_rows
 from cinelytics.jobs.catalogue import typed_catalogue
-from cinelytics.operators import films, stats
+from cinelytics.operators import films, quantiles, stats
 from cinelytics.sources import StageStore
 
 NUMERIC = ["budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
@@ -85,8 +85,10 @@ def histogram_section(f: DataFrame, column: str = "revenue", bins: int = 50) ->
 
 
 def box_section(f: DataFrame) -> DataFrame:
-    q = f.filter(F.col("month").isNotNull()).groupBy("month").agg(
-        stats.quantile_expr(F.col("revenue"), [0.25, 0.5, 0.75]).alias("q"), F.count(F.lit(1)).alias("films"))
+    m = f.filter(F.col("month").isNotNull())
+    q = m.groupBy("month").agg(F.count(F.lit(1)).alias("films")).join(
+        quantiles.exact_quantiles(m.select("month", F.col("revenue").alias("value")), [0.25, 0.5, 0.75], ["month"]),
+        "month", "left")
     q = q.select("month", "films", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     return _long(q, "box_revenue_by_month", F.col("month"), ["films", "q1", "median", "q3"])
 
