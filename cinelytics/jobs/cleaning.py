@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.dates import valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.operators import films, missing, outliers
-from cinelytics.operators.stats import first_row
+from cinelytics.operators.quantiles import column_quantiles
 from cinelytics.session import scratch_path
 from cinelytics.sources import read_table, write_table
 
@@ -89,7 +89,8 @@ FROM movies CROSS JOIN r
 def runtime_repair(spark: SparkSession, data_dir: str, min_runtime: float = 10.0) -> DataFrame:
     """Runtimes below ``min_runtime`` become the median of plausible runtimes; zero budget/revenue flags."""
     m = _movies(spark, data_dir)
-    med = first_row(m.agg(F.percentile(F.when(F.col("runtime") >= min_runtime, F.col("runtime")), F.lit(0.5)).alias("m"))).get("m")
+    q = column_quantiles(m.filter(F.col("runtime") >= min_runtime), ["runtime"], [0.5])["runtime"]
+    med = None if q is None else q[0]
     return m.select(
         "id", F.when(F.col("runtime") < min_runtime, F.lit(med).cast("double")).otherwise(F.col("runtime")).alias("runtime_fixed"),
         missing.zero_flag(F.col("budget")).alias("budget_zero"), missing.zero_flag(F.col("revenue")).alias("revenue_zero"),

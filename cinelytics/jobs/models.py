@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.hashing import md5_mod
 from cinelytics.operators import films, ml, sampling
+from cinelytics.operators.quantiles import column_quantiles
 from cinelytics.operators.stats import first_row
 from cinelytics.session import scratch_path
 from cinelytics.sources import read_table, write_table
@@ -475,7 +476,7 @@ def local_surrogate(spark: SparkSession, data_dir: str, model_name: str = "gradi
     model = load_model(spark, data_dir, model_name, model_root)
     split = _split(spark, data_dir, seed)
     feats = ml.BASE_FEATURES
-    qs = first_row(split.agg(*[F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in feats]))
+    qs = column_quantiles(split, feats, [0.25, 0.5, 0.75])
     explain = split.filter(F.col("split") == "test").orderBy("id").limit(films_to_explain).collect()
     # perturbation ids: a bounded range of ``samples`` rows per explained film
     draws = spark.range(samples).withColumnRenamed("id", "s")
