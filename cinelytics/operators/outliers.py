@@ -22,16 +22,23 @@ def sequential_iqr(df: DataFrame, columns: list[str], mode: str = "keep", k: flo
     """
     if mode not in ("keep", "remove", "cap"):
         raise ValueError(f"mode must be keep, remove or cap, not {mode!r}")
+    if mode != "remove":
+        # Keeping or capping a column leaves the other columns' values, and so their
+        # fences, unchanged: every fence comes from one pass and every count from one aggregate.
+        bounds = quartile_fences(df, columns, k)
+        counts = first_row(df.agg(*[F.count_if(outside(F.col(c), *bounds[c])).alias(c) for c in columns]))
+        report = {c: int(counts.get(c) or 0) for c in columns}
+        if mode == "keep":
+            return df, report
+        return df.withColumns({c: F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi))
+                               for c, (lo, hi) in bounds.items() if lo is not None}), report
     current = df
-    report: dict[str, int] = {}
+    report = {}
     for c in columns:
         lo, hi = quartile_fences(current, [c], k)[c]
         flag = outside(F.col(c), lo, hi)
         report[c] = int(first_row(current.agg(F.count_if(flag).alias("n"))).get("n") or 0)
-        if mode == "remove":
-            current = current.filter(~flag)
-        elif mode == "cap" and lo is not None:
-            current = current.withColumn(c, F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi)))
+        current = current.filter(~flag)
     return current, report
 
 

@@ -64,3 +64,27 @@ def test_exact_quantiles_match_spark_percentile(spark):
     assert got == want
     overall = quantiles.column_quantiles(df, ["v"], [0.5])
     assert round(overall["v"][0], 9) == round(df.agg(F.percentile("v", F.lit(0.5))).first()[0], 9)
+
+
+def test_sequential_iqr_cap_and_remove_match_numpy(spark):
+    import numpy as np
+
+    # Made-up columns, each with one extreme value in a different row.
+    a = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 100.0, 5.0, 4.0]
+    b = [10.0, 11.0, 12.0, 13.0, -90.0, 12.0, 11.0, 10.0, 12.0, 13.0]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(zip(a, b))], "id int, a double, b double")
+
+    def fence(v):
+        q1, q3 = np.percentile(v, [25, 75])
+        return q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+
+    capped, report = outliers.sequential_iqr(df, ["a", "b"], "cap")
+    (alo, ahi), (blo, bhi) = fence(a), fence(b)
+    got = {r["id"]: (r["a"], r["b"]) for r in capped.collect()}
+    assert got == {i: (min(max(x, alo), ahi), min(max(y, blo), bhi)) for i, (x, y) in enumerate(zip(a, b))}
+    assert report == {"a": sum(not alo <= x <= ahi for x in a), "b": sum(not blo <= y <= bhi for y in b)}
+
+    kept, _ = outliers.sequential_iqr(df, ["a", "b"], "remove")
+    rows = [(x, y) for x, y in zip(a, b) if alo <= x <= ahi]
+    blo2, bhi2 = fence([y for _, y in rows])
+    assert sorted((r["a"], r["b"]) for r in kept.collect()) == sorted((x, y) for x, y in rows if blo2 <= y <= bhi2)
