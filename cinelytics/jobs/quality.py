@@ -12,7 +12,7 @@ from cinelytics.functions.dates import valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.jobs.catalogue import MOVIE_COLUMNS, typed_catalogue
 from cinelytics.operators import films, quality
-
+from cinelytics.operators.stats import with_single_row
 from cinelytics.session import scratch_path
 from cinelytics.sources import read_table, write_table
 
@@ -111,8 +111,7 @@ def distinct_report(spark: SparkSession, data_dir: str) -> DataFrame:
     one = m.agg(*[F.countDistinct(F.col(c)).alias(c) for c in cols])
     ids = m.filter(F.col("id").isNotNull()).groupBy("id").count().agg(
         F.count_if(F.col("count") == 1).alias("unique_ids"), F.count_if(F.col("count") > 1).alias("repeated_ids"))
-    # both sides are single-row aggregates
-    both = one.join(ids, how="cross")
+    both = with_single_row(one, ids)
     rows = [F.struct(
         F.lit(c).alias("column"), F.col(c).alias("distinct_values"), (F.col(c) == 1).alias("is_constant"),
         (F.col("unique_ids") if c == "id" else F.lit(None).cast("long")).alias("unique_ids"),
@@ -246,8 +245,7 @@ def source_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in matched.items():
         one = df.distinct().agg(F.count(F.lit(1)).alias("matched")).withColumn("source", F.lit(name))
         out = one if out is None else out.unionByName(one)
-    # the film count is a single-row aggregate
-    return out.join(n, how="cross").select(
+    return with_single_row(out, n).select(
         "source", "matched", "films", F.when(F.col("films") > 0, F.col("matched") / F.col("films")).otherwise(0.0).alias("share"))
 
 SOURCE_COVERAGE_REPORT_SQL = f"""

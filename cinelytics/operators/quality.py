@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.operators.stats import first_row
+from cinelytics.operators.stats import first_row, with_single_row
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def quality_report(df: DataFrame) -> DataFrame:
     for c in cols:
         aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__missing"), F.countDistinct(F.col(c)).alias(f"{c}__distinct")]
     one = df.agg(*aggs)
-    # both sides are single-row aggregates, so this join pairs exactly one row with one row
-    table = one.join(distinct_rows(df), how="cross")
+    table = with_single_row(one, distinct_rows(df))
     cells = F.col("__rows") * F.lit(len(cols))
     missing_all = sum((F.col(f"{c}__missing") for c in cols), F.lit(0))
     dup = F.col("__rows") - F.col("distinct_rows")

@@ -76,6 +76,15 @@ def range_checks(df: DataFrame, columns: list[str], approx: bool = False) -> Dat
     return _with_exact_quantiles(base, df, columns, ["median"], [0.5]).select(*order)
 
 
+def with_single_row(df: DataFrame, one: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    An equi-join on a constant key; the one-row side is broadcast, a size bound
+    that holds for any input because a global aggregate yields exactly one row.
+    """
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one.withColumn("__one", F.lit(1))), "__one").drop("__one")
+
+
 def first_row(df: DataFrame) -> dict:
     """Collect a one-row statistics frame to the driver (a bounded, single-row result)."""
     row = df.first()
