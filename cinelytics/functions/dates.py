@@ -16,6 +16,21 @@ def valid_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def iso_text_between(text: Column, start: str | None = None, end: str | None = None) -> Column:
+    """Bounds on the raw yyyy-MM-dd text that Parquet can check against row-group statistics.
+
+    Valid dates sort as their text does, and text that is not a valid date parses
+    to null, so applying this before the typed comparison removes no row that the
+    typed comparison keeps. Bounds are ISO dates ``yyyy-MM-dd``.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (text >= F.lit(start))
+    if end is not None:
+        cond = cond & (text <= F.lit(end))
+    return cond
+
+
 def release_year(text: Column) -> Column:
     return F.year(valid_date(text))
 

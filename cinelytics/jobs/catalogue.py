@@ -6,11 +6,13 @@ else is a projection that stays inside one whole-stage-codegen span.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions import lists, money
-from cinelytics.functions.dates import valid_date
+from cinelytics.functions.dates import iso_text_between, valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.operators import features, films
 from cinelytics.session import scratch_path
@@ -63,9 +65,16 @@ FROM movies
 # ---------------------------------------------------------------- filters
 
 
+def _iso(day: str | None) -> str | None:
+    return None if day is None else datetime.date.fromisoformat(day).isoformat()
+
+
 def date_range_filter(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Films released within [start, end]; rows without a valid date drop out once a bound is given."""
-    df = _movies(spark, data_dir).select("id", "title", valid_date(F.col("release_date")).alias("release_date"))
+    raw = _movies(spark, data_dir)
+    if start is not None or end is not None:
+        raw = raw.filter(iso_text_between(F.col("release_date"), _iso(start), _iso(end)))
+    df = raw.select("id", "title", valid_date(F.col("release_date")).alias("release_date"))
     if start is not None:
         df = df.filter(F.col("release_date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -95,7 +104,12 @@ def dashboard_filter(spark: SparkSession, data_dir: str, genres: list[str] | Non
                      directors: list[str] | None = None, year_from: int | None = None,
                      year_to: int | None = None) -> DataFrame:
     """Dashboard selection by main genre, director and release-year range (empty list = no filter)."""
-    df = films.with_credits(_movies(spark, data_dir), read_table(spark, data_dir, "credits"), "left")
+    movies = _movies(spark, data_dir)
+    if year_from is not None or year_to is not None:
+        movies = movies.filter(iso_text_between(
+            F.col("release_date"), None if year_from is None else f"{year_from:04d}-01-01",
+            None if year_to is None else f"{year_to:04d}-12-31"))
+    df = films.with_credits(movies, read_table(spark, data_dir, "credits"), "left")
     df = df.select(
         "id", "title", films.main_genre(F.col("genres")).alias("main_genre"),
         lists.director_or_unknown(F.col("crew")).alias("director"),

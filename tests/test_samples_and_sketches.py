@@ -56,3 +56,18 @@ def test_kmeans_segments_cover_every_complete_film(spark, data_dir, tmp_path):
     cols = " AND ".join(f"{c} IS NOT NULL" for c in models.KMEANS_COLUMNS)
     complete = duck(data_dir).execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM movies) WHERE {cols}").fetchone()[0]
     assert sum(r["films"] for r in out) == complete
+
+
+def test_bounded_date_and_year_filters_match_duckdb(spark, data_dir):
+    from cinelytics.jobs import catalogue, sqlparts as q
+
+    con = duck(data_dir)
+    d = q.valid_date("release_date")
+    want = sorted(r[0] for r in con.execute(
+        f"SELECT id FROM movies WHERE {d} BETWEEN DATE '2005-03-01' AND DATE '2015-06-30'").fetchall())
+    got = sorted(r["id"] for r in catalogue.date_range_filter(spark, data_dir, "2005-03-01", "2015-06-30").collect())
+    assert got == want
+    want_years = sorted(r[0] for r in con.execute(
+        f"SELECT DISTINCT id FROM movies WHERE year({d}) BETWEEN 2000 AND 2010").fetchall())
+    got_years = sorted({r["id"] for r in catalogue.dashboard_filter(spark, data_dir, year_from=2000, year_to=2010).collect()})
+    assert got_years == want_years
