@@ -9,6 +9,13 @@ film, and the number of distinct users per film (a second de-duplication on
 film and user). Each writes its complete result table per micro-batch into a
 folder under the checkpoint root, so a restarted query resumes from its
 checkpoint and the tables never double count.
+
+Scale: exact de-duplication without a watermark keeps one state entry per
+distinct rating, spread over the state store's shuffle partitions. For very
+large streams run the session with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) so state lives on local
+disk rather than executor memory; the per-film aggregates themselves keep one
+small state row per film.
 """
 
 from __future__ import annotations
