@@ -59,13 +59,17 @@ def ridge_reg_param(df: DataFrame, alpha: float, label: str = LABEL) -> float:
 
 
 def estimator(name: str, ridge_param: float = 0.0, seed: int = 42, preset: str = "full"):
-    """Regressor presets by name: linear, ridge, random_forest, gradient_boosting."""
+    """Regressor presets by name: linear, ridge, lasso, elastic_net, random_forest, gradient_boosting."""
     light = preset == "light"
     if name == "linear":
         return LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal")
     if name == "ridge":
         return LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal", regParam=ridge_param,
                                 elasticNetParam=0.0, standardization=False)
+    if name in ("lasso", "elastic_net"):
+        # L1 (lasso) or an even L1/L2 mix; the penalty is a plain regParam on scaled features.
+        return LinearRegression(featuresCol="features", labelCol=LABEL, regParam=ridge_param or 0.1,
+                                elasticNetParam=1.0 if name == "lasso" else 0.5)
     if name == "random_forest":
         return RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=50 if light else 200,
                                      maxDepth=8 if light else 15, minInstancesPerNode=4, featureSubsetStrategy="sqrt",
@@ -107,3 +111,9 @@ def regression_metrics(df: DataFrame, y: str, pred: str) -> DataFrame:
     ss_tot = F.col("var_y") * F.col("n")
     return one.select("n", "mse", F.sqrt("mse").alias("rmse"), "mae", "mape", "mape_pct",
                       F.when(ss_tot > 0, 1 - F.col("ss_res") / ss_tot).alias("r2"))
+
+
+def actual_vs_predicted(scored: DataFrame, key: str = "id", y: str = LABEL, pred: str = "prediction") -> DataFrame:
+    """Per row: the actual value, the prediction and the residual (actual - predicted)."""
+    return scored.select(key, F.col(y).cast("double").alias("actual"), F.col(pred).cast("double").alias("predicted"),
+                         (F.col(y).cast("double") - F.col(pred).cast("double")).alias("residual"))

@@ -88,3 +88,31 @@ def test_sequential_iqr_cap_and_remove_match_numpy(spark):
     rows = [(x, y) for x, y in zip(a, b) if alo <= x <= ahi]
     blo2, bhi2 = fence([y for _, y in rows])
     assert sorted((r["a"], r["b"]) for r in kept.collect()) == sorted((x, y) for x, y in rows if blo2 <= y <= bhi2)
+
+
+def test_fusion_weights_follow_each_strategy():
+    import pytest
+
+    from cinelytics.jobs.models import fusion_weights_for
+
+    preds = ["a", "b", "c"]
+    assert fusion_weights_for("equal", preds) == pytest.approx({p: 1 / 3 for p in preds})
+    pr = fusion_weights_for("priority", preds, priority={"a": 1.5, "b": 1.0, "c": 0.5, "unused": 9.0})
+    assert pr == pytest.approx({"a": 0.5, "b": 1 / 3, "c": 0.5 / 3})
+    perf = fusion_weights_for("performance", preds, r2={"a": 0.6, "b": -0.2, "c": 0.2})
+    assert perf == pytest.approx({"a": 0.75, "b": 0.0, "c": 0.25})
+    assert fusion_weights_for("performance", preds, r2={"a": -1.0, "b": None, "c": 0.0}) == pytest.approx({p: 1 / 3 for p in preds})
+    with pytest.raises(ValueError):
+        fusion_weights_for("priority", preds, priority={"a": 1.0})
+
+
+def test_lasso_and_elastic_net_fit_a_linear_signal(spark):
+    from cinelytics.operators import ml
+
+    # Made-up rows: revenue = 3 * budget + 5, other base features constant, genre flags zero.
+    rows = [{**{c: 1.0 for c in ml.MODEL_FEATURES}, "budget": float(b), "revenue": 3.0 * b + 5, "id": b} for b in range(1, 41)]
+    df = spark.createDataFrame(rows)
+    for name in ("lasso", "elastic_net"):
+        model = ml.pipeline(ml.MODEL_FEATURES, ml.estimator(name, 0.01)).fit(df)
+        table = ml.actual_vs_predicted(model.transform(df)).collect()
+        assert max(abs(r["residual"]) for r in table) < 1.0, name
