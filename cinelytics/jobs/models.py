@@ -210,6 +210,7 @@ def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 def _train_and_save(spark: SparkSession, data_dir: str, model_root: str, names: list[str], preset: str = "full"):
     split = _split(spark, data_dir).cache()
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    train = ml.sized_for_training(train)
     ridge_param = ml.ridge_reg_param(train, 1.0)
     rows = []
     for name in names:

@@ -117,3 +117,15 @@ def actual_vs_predicted(scored: DataFrame, key: str = "id", y: str = LABEL, pred
     """Per row: the actual value, the prediction and the residual (actual - predicted)."""
     return scored.select(key, F.col(y).cast("double").alias("actual"), F.col(pred).cast("double").alias("predicted"),
                          (F.col(y).cast("double") - F.col(pred).cast("double")).alias("residual"))
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Coalesce to about one partition per ``rows_per_partition`` rows, never above the current count.
+
+    Iterative learners (boosting, forests) run one or more jobs per round; on a
+    small training set most of each job is task overhead, while a large one
+    keeps all of its partitions. Coalescing merges partitions without a shuffle.
+    """
+    n = df.count()
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(max(1, min(current, -(-n // rows_per_partition))))
