@@ -4,14 +4,16 @@ load -> clean -> missing -> dates -> lists -> finance -> encode -> outliers ->
 merge -> validate -> save. Every step is a DataFrame-to-DataFrame function,
 so a caller can run the whole chain or any named part of it.
 
-Scale notes: the catalogue is de-duplicated on ``id`` once (one shuffle by id);
-the credits join reuses that partitioning. Column statistics (null rates,
-medians, fences) are single aggregates whose results are a handful of numbers.
+Scale notes: the catalogue is de-duplicated on ``id`` once (one shuffle by id).
+Column statistics (null rates, medians, fences) return a handful of numbers
+per column; medians and quartiles come from the distributed exact quantile
+operator, so no column is merged in one task.
 The rating-site side source is reduced to one row per title key before it is
 joined, so a title key shared by many rating-site films never multiplies film
 rows and the join's build side holds one row per key. The stage store writes
 the cleaned and the final tables, which cuts lineage and lets a stopped run
-resume.
+resume. The feature table is written before the outlier step, whose statistics
+take several passes over it.
 """
 
 from __future__ import annotations
@@ -113,16 +115,17 @@ def preprocess_catalogue(movies: DataFrame, credits: DataFrame, ml_movies: DataF
     """Run every step; ``store`` keeps the cleaned table, the validation report and the result."""
     cleaned = store.run("clean", lambda: clean_rows(typed_catalogue(movies)))
 
-    def build() -> DataFrame:
+    def build_features() -> DataFrame:
         df = fill_missing(cleaned)
         df = add_dates(df, as_of_year)
         df = add_lists(df, credits)
         df = add_finance(df)
-        df = encode(df)
-        df = flag_outliers(df)
-        return merge_ratings(df, ml_movies, ratings)
+        return encode(df)
 
-    result = store.run("catalogue", build)
+    # The outlier fences take several passes; they read the written feature table
+    # instead of re-running the joins and encodings for each pass.
+    featured = store.run("features", build_features)
+    result = store.run("catalogue", lambda: merge_ratings(flag_outliers(featured), ml_movies, ratings))
     store.run("validation", lambda: validation_report(result))
     return result
 

@@ -93,3 +93,16 @@ def test_eda_report_sections_match_brute_force(spark, small, tmp_path):
         "AND popularity IS NOT NULL AND vote_average IS NOT NULL").fetchone()[0]
     if clustered >= 4:
         assert rep[(rep.section == "clusters") & (rep.metric == "films")]["value"].sum() == clustered
+
+
+def test_pipeline_runs_named_components_and_resumes(spark, tmp_path):
+    small = os.path.join(data_root(), "sf0.001")
+    root = str(tmp_path / "out")
+    paths = pipelines.run_pipeline(spark, small, root, ["eda", "social"])
+    assert set(paths) == {"eda", "social"}
+    counts = {n: spark.read.parquet(p).count() for n, p in paths.items()}
+    assert counts["social"] == duck(small).execute("SELECT count(DISTINCT id) FROM movies").fetchone()[0]
+    again = pipelines.run_pipeline(spark, small, root, ["eda", "social"])
+    assert {n: spark.read.parquet(p).count() for n, p in again.items()} == counts
+    with pytest.raises(ValueError):
+        pipelines.run_component(spark, small, "no_such_component")
