@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,12 +30,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local session in tests), a fresh folder is
-    created once and recorded in the session so every later call reuses it.
+    A local session that names none gets a fresh folder, created once and
+    recorded in the session. On a cluster a folder of the driver's machine would
+    be invisible to the executors, so a missing setting is an error there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"spark.checkpoint.dir must name a shared folder when the master is {master}")
     path = tempfile.mkdtemp(prefix="cinelytics-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -41,5 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A sub-path of the shared checkpoint folder for job-owned stage tables."""
+    """A sub-path of the shared checkpoint folder, the same for every call with one name."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new sub-path of the shared checkpoint folder that no other call gets."""
+    return scratch_path(spark, f"{name}/{uuid.uuid4().hex}")

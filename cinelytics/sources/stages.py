@@ -13,11 +13,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelytics.session import fresh_path
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared checkpoint folder and read it back.
+
+    Later steps then start from files that survive lost executors, and a result
+    used several times is computed once.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
