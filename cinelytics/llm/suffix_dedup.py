@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +139,7 @@ def batch_of(schema: list[tuple[str, pa.DataType]], rows: list[tuple]) -> pa.Rec
 
 
 SENT_KEYS = [("bucket", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("here", pa.binary())]
-SENT_TEXT = [("bucket", pa.int32()), ("slice", pa.int64()), ("text", pa.binary()), ("windows", pa.binary()), ("docs", pa.binary())]
+SENT_TEXT = [("bucket", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("text", pa.binary()), ("windows", pa.binary()), ("docs", pa.binary())]
 ANSWER = [("slice", pa.int64()), ("bucket", pa.int32()), ("bits", pa.binary())]
 
 
@@ -155,9 +156,13 @@ def shared_keys(table: pa.Table) -> pa.Table:
 
 
 def earlier_windows(table: pa.Table) -> pa.Table:
-    """For each window that slices sent to a bucket, whether a smaller document has it."""
+    """For each window that slices sent to a bucket, whether a smaller document has it.
+
+    Where all texts of a key are equal, so are their windows, and nothing needs sorting.
+    """
     number: dict[bytes, int] = {}
     which, counts, docs, ends = [], [], [], []
+    keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()])
     for text, windows, own in zip(*(table.column(c).to_pylist() for c in ("text", "windows", "docs"))):
         windows = np.frombuffer(windows, np.int64)
         stops = np.cumsum(windows + LENGTH - 1).tolist()
@@ -166,17 +171,24 @@ def earlier_windows(table: pa.Table) -> pa.Table:
         docs.append(np.frombuffer(own, np.int64))
         ends.append(int(windows.sum()))
     which, counts, docs = np.array(which), np.concatenate(counts), np.concatenate(docs)
-    text = np.frombuffer(b"".join(number), np.uint8)
     sizes = np.fromiter(map(len, number), np.int64, len(number)) - LENGTH + 1
     first = np.cumsum(sizes) - sizes
-    starts = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (LENGTH - 1), sizes)
     least = np.full(len(number), NAMELESS)
     np.minimum.at(least, which, docs)
-    group = equal_prefixes(text, starts, LENGTH)
-    smallest = np.full(group.max() + 1, NAMELESS)
-    np.minimum.at(smallest, group, np.repeat(least, sizes))
+    smallest = np.repeat(least, sizes)
+    key = np.empty(len(number), np.uint64)
+    key[which] = keys
+    texts_of_key = np.unique(key, return_inverse=True, return_counts=True)
+    several = texts_of_key[2][texts_of_key[1]] > 1
+    if several.any():
+        text = np.frombuffer(b"".join(compress(number, several.tolist())), np.uint8)
+        own = sizes[several]
+        group = equal_prefixes(text, np.arange(own.sum()) + np.repeat(np.arange(len(own)) * (LENGTH - 1), own), LENGTH)
+        least_of_group = np.full(group.max() + 1, NAMELESS)
+        np.minimum.at(least_of_group, group, np.repeat(least[several], own))
+        smallest[np.repeat(several, sizes)] = least_of_group[group]
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    bits = smallest[group[np.repeat(first[which], counts) + within]] < np.repeat(docs, counts)
+    bits = smallest[np.repeat(first[which], counts) + within] < np.repeat(docs, counts)
     answers = [np.packbits(part).tobytes() for part in np.split(bits, np.cumsum(ends)[:-1])]
     return pa.Table.from_batches([batch_of(ANSWER, list(zip(table.column("slice").to_pylist(), table.column("bucket").to_pylist(), answers)))])
 
@@ -249,10 +261,11 @@ def _without_repeats(docs: DataFrame, report: bool) -> DataFrame:
     def send_text(batches):
         for row, own in opened(batches):
             found = shared_regions(row, own)[0]
-            texts, docs_windows = [text for _, text in found], np.array(list(found.values()), np.int64).reshape(-1, 2)
+            texts, keys = [text for _, text in found], np.array([key for key, _ in found], np.uint64)
+            docs_windows = np.array(list(found.values()), np.int64).reshape(-1, 2)
             yield batch_of(
                 SENT_TEXT,
-                [(b, row["slice"], b"".join(texts[i:j]), docs_windows[i:j, 1].tobytes(), docs_windows[i:j, 0].tobytes()) for b, i, j in region_sizes(found, buckets)[1]],
+                [(b, row["slice"], keys[i:j].tobytes(), b"".join(texts[i:j]), docs_windows[i:j, 1].tobytes(), docs_windows[i:j, 0].tobytes()) for b, i, j in region_sizes(found, buckets)[1]],
             )
 
     def finish(batches):
@@ -286,7 +299,7 @@ def _without_repeats(docs: DataFrame, report: bool) -> DataFrame:
     answer = "slice long, bucket int, bits binary"
     keys = slices.select("slice", "text", "ends", "ids").mapInArrow(send_keys, "bucket int, slice long, keys binary, here binary")
     shared = answered(keys.groupBy("bucket").applyInArrow(shared_keys, answer), "shared")
-    texts = slices.select("slice", "text", "ends", "ids").join(shared, "slice", "left").mapInArrow(send_text, "bucket int, slice long, text binary, windows binary, docs binary")
+    texts = slices.select("slice", "text", "ends", "ids").join(shared, "slice", "left").mapInArrow(send_text, "bucket int, slice long, keys binary, text binary, windows binary, docs binary")
     earlier = answered(texts.groupBy("bucket").applyInArrow(earlier_windows, answer), "earlier")
     result = written_once(slices.join(shared, "slice", "left").join(earlier, "slice", "left").mapInArrow(finish, schema), "without_repeats")
     spark.sql(f"DROP TABLE {table}")

@@ -12,9 +12,15 @@ import numpy as np
 
 
 def ranked(key: np.ndarray) -> np.ndarray:
-    """Dense ranks of numbers."""
-    order = np.argsort(key)
-    ordered = key[order]
+    """Dense ranks of non-negative numbers."""
+    places = max(len(key) - 1, 1).bit_length()
+    if int(key.max(initial=0)).bit_length() + places <= 63:
+        # Number and position in one integer: sorting values is far quicker than sorting positions.
+        both = np.sort(key << places | np.arange(len(key)))
+        order, ordered = both & ((1 << places) - 1), both >> places
+    else:
+        order = np.argsort(key)
+        ordered = key[order]
     rank = np.empty(len(key), np.int64)
     rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
     return rank
@@ -22,13 +28,12 @@ def ranked(key: np.ndarray) -> np.ndarray:
 
 def named(*parts: np.ndarray) -> np.ndarray:
     """Ranks of tuples, equal for equal tuples; ``parts`` are non-negative and most significant first."""
-    key, bits = parts[0].astype(np.int64), int(parts[0].max(initial=0)).bit_length()
+    key, places = parts[0].astype(np.int64), max(len(parts[0]) - 1, 1).bit_length()
     for part in parts[1:]:
         more = int(part.max(initial=0)).bit_length()
-        if bits + more > 63:
+        if int(key.max(initial=0)).bit_length() + more + places > 63:
             key = ranked(key)
-            bits = int(key.max(initial=0)).bit_length()
-        key, bits = key << more | part, bits + more
+        key = key << more | part
     return ranked(key)
 
 
