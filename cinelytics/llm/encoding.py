@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters of distinct words that a worker keeps encoded; beyond it the cache starts anew.
-CACHE_CHARS = 4_000_000
+CACHE_CHARS = 12_000_000
 
 #: Characters of text that are cut into words at a time.
 SLICE_CHARS = 1_000_000
 
 #: Distinct words that go to the tokenizer in one string, which costs less than a call for each.
-JOINED_WORDS = 24
+JOINED_WORDS = 12
 
 _RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")

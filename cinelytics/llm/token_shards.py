@@ -186,7 +186,9 @@ def read_token_shards(spark, folder: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return shards.repartition(F.col("shard")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A fixed number of partitions, since a manifest is small but the files it names are not.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return shards.repartition(tasks, "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_contents(docs: DataFrame, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
