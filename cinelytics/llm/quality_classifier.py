@@ -117,7 +117,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_
     known = labels.where("quality in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id")))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("doc_id", F.col("quality").cast("double").alias("label"))
     rows = text_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    return fit_rules(written_once(rows.select("label", *(f"stat_{s}" for s in STATISTICS)).coalesce(4), "quality_rows"))
+    return fit_rules(written_once(rows.select("label", *(f"stat_{s}" for s in STATISTICS)).repartition(4), "quality_rows"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, accept_from: float = 0.7, most_rows: int = TRAINING_ROWS) -> DataFrame:
