@@ -26,7 +26,8 @@ def _fix_literal_style(text: Column) -> Column:
 
 def json_objects(text: Column, fields_ddl: str) -> Column:
     """Parse an array of objects (JSON or single-quoted literal style); null when it does not parse."""
-    return F.from_json(_fix_literal_style(text), f"array<struct<{fields_ddl}>>")
+    schema = f"array<struct<{fields_ddl}>>"
+    return F.coalesce(F.from_json(text, schema), F.from_json(_fix_literal_style(text), schema))
 
 
 def object_names(text: Column, field: str = "name") -> Column:

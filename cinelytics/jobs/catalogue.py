@@ -15,7 +15,7 @@ from cinelytics.functions import lists, money
 from cinelytics.functions.dates import iso_text_between, valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.operators import features, films
-from cinelytics.session import scratch_path
+from cinelytics.session import fresh_path
 from cinelytics.sources import RAW_SCHEMAS, read_table, write_table
 
 # Exact company names that count as a major studio.
@@ -52,7 +52,7 @@ def typed_catalogue(movies: DataFrame) -> DataFrame:
 
 def load_catalogue(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Read the raw catalogue with its declared schema, type release_date, write the stage table."""
-    out = output_path or scratch_path(spark, "stages/catalogue")
+    out = output_path or fresh_path(spark, "stages/catalogue")
     write_table(typed_catalogue(_movies(spark, data_dir)), out)
     return spark.read.parquet(out)
 

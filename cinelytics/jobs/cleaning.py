@@ -9,7 +9,7 @@ from cinelytics.functions.dates import valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.operators import films, missing, outliers
 from cinelytics.operators.quantiles import column_quantiles
-from cinelytics.session import scratch_path
+from cinelytics.session import fresh_path
 from cinelytics.sources import read_table, write_table
 
 TIERED_COLUMNS = ["runtime", "popularity", "vote_average", "vote_count", "budget", "revenue"]
@@ -142,7 +142,7 @@ def iqr_sequential_treatment(spark: SparkSession, data_dir: str, mode: str = "ke
     m = _movies(spark, data_dir).select("id", *[F.col(c).cast("double").alias(c) for c in SEQUENTIAL_COLUMNS])
     treated, report = outliers.sequential_iqr(m, SEQUENTIAL_COLUMNS, mode)
     write_table(spark.createDataFrame([(c, n) for c, n in report.items()], "column string, outside bigint"),
-                report_path or scratch_path(spark, f"reports/iqr_sequential_{mode}"))
+                report_path or fresh_path(spark, f"reports/iqr_sequential_{mode}"))
     return treated
 
 
@@ -173,8 +173,8 @@ def outlier_split(spark: SparkSession, data_dir: str, method: str = "iqr", clean
     m = _movies(spark, data_dir)
     cond = outliers.any_outside(outliers.fences(m, FLAG_COLUMNS, method))
     labelled = m.withColumn("part", F.when(cond, "outlier").otherwise("clean"))
-    write_table(labelled.filter(F.col("part") == "clean").drop("part"), clean_path or scratch_path(spark, f"stages/outlier_split_{method}/clean"))
-    write_table(labelled.filter(F.col("part") == "outlier").drop("part"), outlier_path or scratch_path(spark, f"stages/outlier_split_{method}/outlier"))
+    write_table(labelled.filter(F.col("part") == "clean").drop("part"), clean_path or fresh_path(spark, f"stages/outlier_split_{method}/clean"))
+    write_table(labelled.filter(F.col("part") == "outlier").drop("part"), outlier_path or fresh_path(spark, f"stages/outlier_split_{method}/outlier"))
     return labelled.select("id", "part")
 
 

@@ -8,7 +8,6 @@ importance and fusion jobs reuse the models that the comparison job trained.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 import random
@@ -28,6 +27,7 @@ from cinelytics.operators import films, ml, sampling
 from cinelytics.operators.quantiles import column_quantiles
 from cinelytics.operators.stats import first_row
 from cinelytics.session import scratch_path
+from cinelytics.sources.stages import StageStore, folder_version
 from cinelytics.sources import read_table, write_table
 
 SCALE_COLUMNS = ["budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
@@ -44,7 +44,8 @@ def _films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return scratch_path(spark, f"{kind}/" + hashlib.md5(data_dir.encode()).hexdigest())
+    """Where results for this folder's present files are kept; changed files get a new place."""
+    return scratch_path(spark, f"{kind}/{folder_version(spark, data_dir)}")
 
 
 # ---------------------------------------------------------------- scaling and selection
@@ -235,12 +236,10 @@ def train_and_compare(spark: SparkSession, data_dir: str, model_root: str | None
 
 
 def _comparison(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    path = os.path.join(root, "_comparison")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    store = StageStore(spark, root)
+    if not store.is_complete("_comparison"):
         train_and_compare(spark, data_dir, root)
-        return spark.read.parquet(path)
+    return store.load("_comparison")
 
 
 def load_model(spark: SparkSession, data_dir: str, name: str, model_root: str | None = None) -> PipelineModel:
@@ -442,7 +441,8 @@ def fuse_predictions(spark: SparkSession, data_dir: str, model_root: str | None
         p = model.transform(split).select("id", ml.safe_prediction(F.col("prediction")).alias(f"pred_{name}"))
         scored = scored.join(p, "id")
         preds.append(f"pred_{name}")
-    scored = scored.na.fill(0.0, preds).cache()
+    means = scored.agg(*(F.avg(p).alias(p) for p in preds)).first().asDict()
+    scored = scored.na.fill({p: mean or 0.0 for p, mean in means.items()}).cache()
     train, test = scored.filter(F.col("split") == "train"), scored.filter(F.col("split") == "test")
     r2 = r2_scores(train, ml.LABEL, preds)
     priority = {f"pred_{k}": v for k, v in PRIORITY_WEIGHTS.items()}
@@ -504,8 +504,9 @@ def local_surrogate(spark: SparkSession, data_dir: str, model_name: str = "gradi
         dims = len(ml.MODEL_FEATURES)
         changed = sum((1.0 - F.col(f"in_{c}") for c in ml.MODEL_FEATURES), F.lit(0.0))
         weighted = scored.withColumn("w", F.exp(-(changed * changed) / F.lit((0.75 * dims) ** 2)))
-        vec = VectorAssembler(inputCols=[f"in_{c}" for c in ml.MODEL_FEATURES], outputCol="features").transform(weighted)
-        lr = LinearRegression(featuresCol="features", labelCol="prediction", weightCol="w", regParam=0.01,
+        local = weighted.select("w", *(f"in_{c}" for c in ml.MODEL_FEATURES), F.col("prediction").alias("y"))
+        vec = VectorAssembler(inputCols=[f"in_{c}" for c in ml.MODEL_FEATURES], outputCol="same").transform(local)
+        lr = LinearRegression(featuresCol="same", labelCol="y", predictionCol="fitted", weightCol="w", regParam=0.01,
                               elasticNetParam=0.0).fit(vec)
         conds = []
         for c, wgt in zip(ml.MODEL_FEATURES, lr.coefficients.toArray()):
@@ -535,3 +536,32 @@ def best_model_name(spark: SparkSession, data_dir: str, model_root: str | None =
     return spark.read.parquet(os.path.join(root, "_best")).first()["model"]
 
 
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str, model_name: str | None = None, model_root: str | None = None) -> DataFrame:
+    """Revenue, predicted revenue and residual of every test film by a saved model (default: the best one)."""
+    name = model_name or best_model_name(spark, data_dir, model_root)
+    test = _split(spark, data_dir).filter(F.col("split") == "test")
+    scored = load_model(spark, data_dir, name, model_root).transform(test)
+    return scored.select("id", F.lit(name).alias("model"), F.col(ml.LABEL).cast("long").alias("revenue"),
+                         F.col("prediction").alias("predicted_revenue"),
+                         (F.col(ml.LABEL) - F.col("prediction")).alias("residual"))
+
+
+def mean_for_unusable(df: DataFrame, predictions: list[str]) -> DataFrame:
+    """Replace null, not-a-number and infinite predictions by the mean of the same column's usable ones."""
+    usable = df.select(F.lit(1).alias("one"), *(ml.safe_prediction(F.col(p)).alias(p) for p in predictions))
+    means = usable.groupBy("one").agg(*(F.avg(p).alias(f"mean_{p}") for p in predictions))
+    joined = df.withColumn("one", F.lit(1)).join(F.broadcast(means), "one", "left")
+    unusable = sum((ml.safe_prediction(F.col(p)).isNull().cast("int") for p in predictions), F.lit(0))
+    return joined.withColumn("repaired", unusable).withColumns(
+        {p: F.coalesce(ml.safe_prediction(F.col(p)), F.col(f"mean_{p}")) for p in predictions}
+    ).drop("one", *(f"mean_{p}" for p in predictions))
+
+
+def repair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in predictions derived from the catalogue, repaired so that they can be fused."""
+    rows = films.distinct_films(read_table(spark, data_dir, "movies"))
+    ratio = F.try_divide(F.col("revenue").cast("double") * 1e6, F.col("budget").cast("double"))
+    made = rows.select("id", ratio.alias("pred_a"), (F.col("runtime") * 1e6).alias("pred_b"), (F.col("popularity") * 1e6).alias("pred_c"))
+    return mean_for_unusable(made, ["pred_a", "pred_b", "pred_c"])

@@ -13,7 +13,7 @@ from cinelytics.jobs import sqlparts as q
 from cinelytics.jobs.catalogue import MOVIE_COLUMNS, typed_catalogue
 from cinelytics.operators import films, quality
 from cinelytics.operators.stats import with_single_row
-from cinelytics.session import scratch_path
+from cinelytics.session import fresh_path
 from cinelytics.sources import read_table, write_table
 
 RAW_TABLES = ["movies", "credits", "ratings", "omdb", "box_office", "step_runs"]
@@ -151,7 +151,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 0
     ).withColumn("kept", (F.col("filled_share") >= threshold) | F.col("column").isin(list(always_keep)))
     report = report.cache()
     kept = {r["column"] for r in report.filter("kept").select("column").collect()}
-    write_table(m.select(*[c for c in m.columns if c in kept]), output_path or scratch_path(spark, "stages/catalogue_dense"))
+    write_table(m.select(*[c for c in m.columns if c in kept]), output_path or fresh_path(spark, "stages/catalogue_dense"))
     return report
 
 DROP_SPARSE_COLUMNS_SQL = "\nUNION ALL\n".join(
@@ -178,8 +178,8 @@ def clean_catalogue(spark: SparkSession, data_dir: str, output_path: str | None
                     report_path: str | None = None) -> DataFrame:
     """Report quality of the typed catalogue, then remove repeated and implausible rows; writes both."""
     typed = typed_catalogue(read_table(spark, data_dir, "movies"))
-    write_table(quality.quality_report(typed), report_path or scratch_path(spark, "reports/catalogue_quality"))
-    out = output_path or scratch_path(spark, "stages/catalogue_clean")
+    write_table(quality.quality_report(typed), report_path or fresh_path(spark, "reports/catalogue_quality"))
+    out = output_path or fresh_path(spark, "stages/catalogue_clean")
     write_table(clean_rows(typed), out)
     return spark.read.parquet(out)
 

@@ -8,7 +8,6 @@ shuffle), never a window over raw rows. Distinct rows come from a full-row
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from cinelytics.functions import titles
 from cinelytics.functions.dates import epoch_to_utc_ntz
 from cinelytics.jobs import sqlparts as q
 from cinelytics.operators.stats import first_row
-from cinelytics.session import scratch_path
+from cinelytics.session import fresh_path
 from cinelytics.sources import read_table, write_table
 from cinelytics.streaming.ratings_rollup import ratings_stream, run_rollup
 
@@ -32,7 +31,7 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ratings(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed ratings table: epoch seconds become a UTC wall-clock timestamp; written as a stage table."""
     r = _ratings(spark, data_dir).select("user_id", "movie_id", "rating", epoch_to_utc_ntz(F.col("ts")).alias("rated_at"))
-    out = output_path or scratch_path(spark, "stages/ratings")
+    out = output_path or fresh_path(spark, "stages/ratings")
     write_table(r, out)
     return spark.read.parquet(out)
 
@@ -128,7 +127,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
 
 def ratings_stream_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-film counts, distinct users, mean rating and time range maintained over a ratings stream."""
-    base = root or scratch_path(spark, "streams/ratings_rollup/" + hashlib.md5(data_dir.encode()).hexdigest())
+    base = root or fresh_path(spark, "streams/ratings_rollup")
     return run_rollup(spark, ratings_stream(spark, data_dir), base)
 
 

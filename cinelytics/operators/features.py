@@ -68,9 +68,9 @@ def runtime_bucket(runtime: Column) -> Column:
 
 
 def revenue_bucket(revenue: Column) -> Column:
-    """Right-closed revenue bucket from (0, 1e6] to (5e8, 1e9]; 0, negative and above 1e9 give null."""
+    """Right-closed revenue bucket from (0, 1e6] to (5e8, 1e9]; null, 0, negative and above 1e9 give null."""
     return (
-        F.when((revenue <= 0) | (revenue > 1e9), F.lit(None).cast("string"))
+        F.when(revenue.isNull() | (revenue <= 0) | (revenue > 1e9), F.lit(None).cast("string"))
         .when(revenue <= 1e6, "<1M").when(revenue <= 1e7, "1M-10M").when(revenue <= 5e7, "10M-50M")
         .when(revenue <= 1e8, "50M-100M").when(revenue <= 5e8, "100M-500M").otherwise("500M-1B")
     )

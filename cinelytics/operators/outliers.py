@@ -30,7 +30,7 @@ def sequential_iqr(df: DataFrame, columns: list[str], mode: str = "keep", k: flo
         report = {c: int(counts.get(c) or 0) for c in columns}
         if mode == "keep":
             return df, report
-        return df.withColumns({c: F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi))
+        return df.withColumns({c: F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi)))
                                for c, (lo, hi) in bounds.items() if lo is not None}), report
     current = df
     report = {}
@@ -96,7 +96,7 @@ def winsorize(df: DataFrame, columns: list[str], lower: float = 0.01, upper: flo
         qs = s.get(c)
         x = F.col(c).cast("double")
         if qs is not None and qs[0] is not None:
-            x = F.least(F.greatest(x, F.lit(qs[0])), F.lit(qs[1]))
+            x = F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(qs[0])), F.lit(qs[1])))
         out = out.withColumn(c, x)
     return out
 

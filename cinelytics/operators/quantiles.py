@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.sources.stages import written_once
+
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -45,8 +47,10 @@ def exact_quantiles(values: DataFrame, probs: list[float], group_cols: list[str]
     n_parts = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vc = values.filter(F.col(value_col).isNotNull()).groupBy(*g, F.col(value_col).alias("__v")).agg(
         F.count(F.lit(1)).alias("__c"))
-    ranged = vc.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in g], F.col("__v").asc()).withColumn(
-        "__pid", F.spark_partition_id())
+    # Written once: Spark samples new boundaries each time it runs a range exchange, and the
+    # running sums and the subtotals below must agree on them.
+    ranged = written_once(vc.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in g], F.col("__v").asc())
+                          .withColumn("__pid", F.spark_partition_id()), "quantiles")
     keys = ["__pid", *g]
     running = ranged.withColumn("__run", F.sum("__c").over(
         Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))

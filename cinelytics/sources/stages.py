@@ -8,6 +8,7 @@ Writing a stage also cuts the lineage of everything computed after it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -38,6 +39,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def folder_version(spark: SparkSession, folder: str) -> str:
+    """A name for a folder's content: its path and its files' names, sizes and change times."""
+    fs, jpath = _hadoop_path(spark, folder)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.md5(repr((folder, sorted(found))).encode()).hexdigest()
+
+
 class StageStore:
     """Stage tables under one root folder (local path, HDFS or object store)."""
 

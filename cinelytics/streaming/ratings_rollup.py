@@ -38,8 +38,8 @@ def _sink(path: str):
 def ratings_stream(spark: SparkSession, source_dir: str, file_name: str = "ratings.parquet",
                    files_per_trigger: int = 1) -> DataFrame:
     return (
-        spark.readStream.schema(RAW_SCHEMAS["ratings"]).option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+        spark.readStream.schema(RAW_SCHEMAS["ratings"])
+        .option("maxFilesPerTrigger", files_per_trigger).parquet(os.path.join(source_dir, f"{file_name}*"))
     )
 
 
