@@ -40,21 +40,27 @@ GRAM = 16
 SLICE_BYTES = 2_000_000
 BUCKET_BYTES = 6_000_000
 
-#: Windows whose keys are computed at a time.
-WINDOWS_AT_ONCE = 1 << 20
+#: Windows whose keys are computed at a time, few enough for a core's own cache.
+WINDOWS_AT_ONCE = 1 << 15
 
 #: Stands for a missing doc_id, which comes after all others.
 NAMELESS = np.iinfo(np.int64).max
 
 
 def mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
+    """Hashes numbers in place."""
+    x ^= x >> np.uint64(31)
+    x *= np.uint64(0x9E3779B97F4A7C15)
+    x ^= x >> np.uint64(29)
+    return x
+
+
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def window_keys(text: np.ndarray) -> np.ndarray:
     """The key of the window at each position, for one window at least."""
-    gram = mix(text.astype(np.uint64) + np.uint64(1))
+    gram = BYTE_HASHES[text]
     for step in (1, 2, 4, 8):
         gram = mix(gram[:-step] * np.uint64(0xFF51AFD7ED558CCD) + gram[step:])
     span, width = 1, LENGTH - GRAM + 1
