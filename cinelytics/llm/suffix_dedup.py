@@ -20,7 +20,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +42,9 @@ BUCKET_BYTES = 6_000_000
 #: Windows whose keys are computed at a time, few enough for a core's own cache.
 WINDOWS_AT_ONCE = 1 << 15
 
+#: Bytes of text whose suffixes are sorted together, unless one key has more.
+SORTED_AT_ONCE = 1 << 18
+
 #: Stands for a missing doc_id, which comes after all others.
 NAMELESS = np.iinfo(np.int64).max
 
@@ -161,6 +163,16 @@ def shared_keys(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([batch_of(ANSWER, list(zip(table.column("slice").to_pylist(), table.column("bucket").to_pylist(), answers)))])
 
 
+def by_key(key: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+    """``chosen`` texts in parts of about SORTED_AT_ONCE bytes, with all texts of a key in one part."""
+    if not len(chosen):
+        return []
+    chosen = chosen[np.argsort(key[chosen], kind="stable")]
+    first_of_key = np.searchsorted(key[chosen], key[chosen])
+    part = (np.cumsum(sizes[chosen] + LENGTH - 1) // SORTED_AT_ONCE)[first_of_key]
+    return np.split(chosen, np.flatnonzero(np.diff(part)) + 1)
+
+
 def earlier_windows(table: pa.Table) -> pa.Table:
     """For each window that slices sent to a bucket, whether a smaller document has it.
 
@@ -186,13 +198,15 @@ def earlier_windows(table: pa.Table) -> pa.Table:
     key[which] = keys
     texts_of_key = np.unique(key, return_inverse=True, return_counts=True)
     several = texts_of_key[2][texts_of_key[1]] > 1
-    if several.any():
-        text = np.frombuffer(b"".join(compress(number, several.tolist())), np.uint8)
-        own = sizes[several]
+    texts = list(number)
+    for part in by_key(key, sizes, np.flatnonzero(several)):
+        own = sizes[part]
+        within = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+        text = np.frombuffer(b"".join([texts[i] for i in part]), np.uint8)
         group = equal_prefixes(text, np.arange(own.sum()) + np.repeat(np.arange(len(own)) * (LENGTH - 1), own), LENGTH)
         least_of_group = np.full(group.max() + 1, NAMELESS)
-        np.minimum.at(least_of_group, group, np.repeat(least[several], own))
-        smallest[np.repeat(several, sizes)] = least_of_group[group]
+        np.minimum.at(least_of_group, group, np.repeat(least[part], own))
+        smallest[np.repeat(first[part], own) + within] = least_of_group[group]
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     bits = smallest[np.repeat(first[which], counts) + within] < np.repeat(docs, counts)
     answers = [np.packbits(part).tobytes() for part in np.split(bits, np.cumsum(ends)[:-1])]
