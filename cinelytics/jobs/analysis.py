@@ -285,7 +285,7 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.year(valid_date(F.col("release_date"))).alias("year"),
     ).withColumn("main_genre", lists.first_or_unknown(F.col("g")))
     dir_avg = f.groupBy("director").agg(F.avg("revenue").alias("director_avg_revenue"))
-    f = features.sorted_code(f.join(dir_avg, "director"), "main_genre", "genre_code")
+    f = features.sorted_codes(f.join(dir_avg, "director"), {"main_genre": "genre_code"})
     studio = features.has_any(F.col("companies"), MAJOR_STUDIOS)
     return f.select(
         "id",

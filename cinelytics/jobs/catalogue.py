@@ -308,9 +308,8 @@ def label_encode(spark: SparkSession, data_dir: str, top_directors: int = 100) -
         lists.director_or_unknown(F.col("crew")).alias("director"),
     )
     df = features.keep_top_values(df, "director", top_directors, "Other")
-    for src, code in (("main_genre", "genre_code"), ("main_country", "country_code"),
-                      ("main_language", "language_code"), ("director", "director_code")):
-        df = features.sorted_code(df, src, code)
+    df = features.sorted_codes(df, {"main_genre": "genre_code", "main_country": "country_code",
+                                    "main_language": "language_code", "director": "director_code"})
     return df.select("id", "genre_code", "country_code", "language_code", "director_code")
 
 

@@ -12,6 +12,7 @@ from cinelytics.functions.dates import valid_date
 from cinelytics.jobs import sqlparts as q
 from cinelytics.jobs.catalogue import MOVIE_COLUMNS, typed_catalogue
 from cinelytics.operators import films, quality
+from cinelytics.operators.quantiles import exact_quantiles
 from cinelytics.operators.stats import with_single_row
 from cinelytics.session import fresh_path
 from cinelytics.sources import read_table, write_table
@@ -172,7 +173,7 @@ def clean_rows(typed: DataFrame) -> DataFrame:
         & F.coalesce((r > 0) | (b > 0), F.lit(False))
         & F.coalesce((b >= 100) & (r >= 100), F.lit(False))
     )
-    return films.distinct_films(typed).filter(keep)
+    return films.distinct_films(typed.filter(keep))
 
 def clean_catalogue(spark: SparkSession, data_dir: str, output_path: str | None = None,
                     report_path: str | None = None) -> DataFrame:
@@ -198,8 +199,9 @@ def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per = runs.groupBy("step").agg(
         F.count("*").alias("runs"), F.count_if(F.col("success")).alias("successes"),
         F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("total_seconds"), F.avg("seconds").alias("mean_seconds"),
-        F.percentile("seconds", F.lit(0.5)).alias("median_seconds"),
     )
+    medians = exact_quantiles(runs, [0.5], ["step"], "seconds").select(F.col("step").alias("__step"), F.col("q")[0].alias("median_seconds"))
+    per = per.join(medians, F.col("step").eqNullSafe(F.col("__step")), "left")
     everything = Window.partitionBy()
     all_total = F.sum("total_seconds").over(everything)
     cost = F.row_number().over(Window.orderBy(F.desc("total_seconds"), F.asc("step")))

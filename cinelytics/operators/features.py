@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions import lists
 from cinelytics.functions.dates import valid_date
+from cinelytics.operators.ranking import global_row_number
 
 
 def list_columns(movies: DataFrame) -> DataFrame:
@@ -130,11 +131,18 @@ def keep_top_values(df: DataFrame, col: str, n: int, other: str) -> DataFrame:
     ).drop("_keep")
 
 
-def sorted_code(df: DataFrame, col: str, code: str) -> DataFrame:
-    """0-based position of the value among the column's distinct values in binary order.
+def sorted_codes(df: DataFrame, codes: dict[str, str]) -> DataFrame:
+    """Adds ``codes[column]``: the 0-based position of a value among its column's distinct values in binary order.
 
-    Codes are assigned on the distinct-value table (one row per category), then
-    joined back; only that small table is ordered as a whole.
+    The distinct values of all columns are gathered in one pass over ``df`` and numbered in many
+    tasks. A null has no code, but takes the first position.
     """
-    codes = df.select(col).distinct().withColumn(code, (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int"))
-    return df.join(codes, col, "left")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in codes])
+    values = df.select(F.explode(pairs).alias("pair")).select("pair.column", "pair.value").distinct()
+    numbered = global_row_number(values, [F.col("column").asc(), F.col("value").asc_nulls_first()], "number")
+    first = {r["column"]: r["first"] for r in numbered.groupBy("column").agg(F.min("number").alias("first")).collect()}
+    for column, code in codes.items():
+        own = numbered.filter(F.col("column") == column).select(
+            F.col("value").alias(column), (F.col("number") - first.get(column, 1)).cast("int").alias(code))
+        df = df.join(own, column, "left")
+    return df

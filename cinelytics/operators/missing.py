@@ -99,14 +99,15 @@ def group_median_fill(df: DataFrame, c: str, group_col: str, out_col: str) -> Da
         out_col, F.coalesce(F.col(c).cast("double"), F.col("__gm"), F.lit(overall).cast("double"))).drop("__gm")
 
 
-def fill_forward_backward(df: DataFrame, order_col: str, c: str, out_col: str, blocks: int = 64) -> DataFrame:
+def fill_forward_backward(df: DataFrame, order_col: str, c: str, out_col: str, blocks: int | None = None) -> DataFrame:
     """Forward then backward fill of ``c`` in ``order_col`` order, without a single-partition window.
 
     Rows are range-partitioned into ordered blocks. Inside a block, windows find
     the nearest non-null value before and after each row; across blocks, each
     block's last and first non-null values (one small row per block) carry the
-    fill over block borders.
+    fill over block borders. ``blocks`` is the session's shuffle partition count by default.
     """
+    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(blocks, order_col).withColumn("__blk", F.spark_partition_id())
     ranged = ranged.cache()
     w_before = Window.partitionBy("__blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)

@@ -45,9 +45,8 @@ def encode(df: DataFrame, top_directors: int = 100) -> DataFrame:
     """Sorted-position codes for main genre, country, language and top directors ('Other' for the rest)."""
     out = df.withColumn("director_group", F.col("director"))
     out = features.keep_top_values(out, "director_group", top_directors, "Other")
-    for src, code in (("main_genre", "genre_code"), ("main_country", "country_code"),
-                      ("main_language", "language_code"), ("director_group", "director_code")):
-        out = features.sorted_code(out, src, code)
+    out = features.sorted_codes(out, {"main_genre": "genre_code", "main_country": "country_code",
+                                      "main_language": "language_code", "director_group": "director_code"})
     out = out.withColumn("has_major_studio", features.has_any(F.col("companies_list"), MAJOR_STUDIOS))
     return out.select("*", *features.multi_hot(F.col("genres_list"), INTERACTION_GENRES, "genre_"))
 

@@ -75,10 +75,8 @@ def encode(df: DataFrame) -> DataFrame:
     """Major-studio flag, genre multi-hot columns and sorted-position codes of the main categories."""
     out = df.withColumn("has_major_studio", features.has_any(F.col("companies_list"), MAJOR_STUDIOS))
     out = out.select("*", *features.multi_hot(F.col("genres_list"), GENRE_VOCABULARY, "genre_"))
-    for src, code in (("main_genre", "genre_code"), ("main_country", "country_code"),
-                      ("main_language", "language_code")):
-        out = features.sorted_code(out, src, code)
-    return out
+    return features.sorted_codes(out, {"main_genre": "genre_code", "main_country": "country_code",
+                                       "main_language": "language_code"})
 
 
 def flag_outliers(df: DataFrame) -> DataFrame:
