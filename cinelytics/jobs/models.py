@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 import os
 import random
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -208,28 +210,30 @@ def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return sampling.stratified_split(feats, "id", F.col("stratum"), 0.2, seed).drop("stratum")
 
 
-def _train_and_save(spark: SparkSession, data_dir: str, model_root: str, names: list[str], preset: str = "full"):
+def _train_and_save(spark: SparkSession, data_dir: str, model_root: str, names: list[str], trees: int = 200, rounds: int = 200):
     split = _split(spark, data_dir).cache()
-    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
-    train = ml.sized_for_training(train)
+    train, test = ml.training_rows(split.filter("split = 'train'")), split.filter("split = 'test'")
     ridge_param = ml.ridge_reg_param(train, 1.0)
+    fitted = ml.fit_side_by_side(train, ml.MODEL_FEATURES, {n: ml.estimator(n, ridge_param, trees=trees, rounds=rounds) for n in names})
+    scored = ml.with_predictions(test, fitted).cache()
     rows = []
-    for name in names:
-        model = ml.pipeline(ml.MODEL_FEATURES, ml.estimator(name, ridge_param, preset=preset)).fit(train)
+    for name, model in fitted.items():
         model.write().overwrite().save(os.path.join(model_root, name))
-        pred = model.transform(test).withColumn("prediction", ml.safe_prediction(F.col("prediction")))
-        m = first_row(ml.regression_metrics(pred, ml.LABEL, "prediction"))
+        m = first_row(ml.regression_metrics(scored, ml.LABEL, f"pred_{name}"))
         rows.append((name, m["rmse"], m["mae"], m["mape"], m["r2"]))
+    scored.unpersist()
+    split.unpersist()
     rows.sort(key=lambda r: -(r[4] if r[4] is not None else -math.inf))
     best = rows[0][0]
     write_table(spark.createDataFrame([(best,)], "model string"), os.path.join(model_root, "_best"))
     return rows
 
 
-def train_and_compare(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+def train_and_compare(spark: SparkSession, data_dir: str, model_root: str | None = None, trees: int = 200,
+                      rounds: int = 200) -> DataFrame:
     """Fit linear, ridge, random forest and gradient boosting on the train split; metrics on the test split."""
     root = model_root or _root(spark, data_dir, "models")
-    rows = _train_and_save(spark, data_dir, root, ml.MODEL_NAMES)
+    rows = _train_and_save(spark, data_dir, root, ml.MODEL_NAMES, trees, rounds)
     write_table(spark.createDataFrame(rows, "model string, rmse double, mae double, mape double, r2 double"),
                 os.path.join(root, "_comparison"))
     return spark.createDataFrame(rows, "model string, rmse double, mae double, mape double, r2 double").orderBy(F.desc("r2"))
@@ -272,8 +276,8 @@ def feature_importance(spark: SparkSession, data_dir: str, model_name: str = "ra
 
 
 PARAM_GRIDS = {
-    "linear": {"regParam": [0.0, 0.001, 0.01, 0.1, 1.0], "elasticNetParam": [0.0, 0.5, 1.0]},
-    "ridge": {"regParam": [0.0001, 0.001, 0.01, 0.1, 1.0, 10.0]},
+    "linear": {"regParam": [0.0, 0.001, 0.01, 0.1, 1.0], "elasticNetParam": [0.0, 0.25, 0.5, 0.75, 1.0]},
+    "ridge": {"regParam": [10.0 ** (k / 4) for k in range(-16, 9)]},
     "random_forest": {"numTrees": [20, 50, 100], "maxDepth": [4, 6, 8, 10], "minInstancesPerNode": [1, 2, 4],
                       "subsamplingRate": [0.7, 0.8, 1.0]},
     "gradient_boosting": {"maxIter": [10, 20, 40], "maxDepth": [2, 3, 5], "stepSize": [0.05, 0.1, 0.2],
@@ -298,7 +302,7 @@ def tune_best_models(spark: SparkSession, data_dir: str, n_iter: int = 20, folds
     ranking = _comparison(spark, data_dir, root).orderBy(F.desc_nulls_last("r2"), "model").limit(2).collect()
     split = _split(spark, data_dir).cache()
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
-    train = sampling.count_sample(train, "id", max_rows, seed)
+    train = ml.training_rows(sampling.count_sample(train, "id", max_rows, seed)).cache()
     ridge_param = ml.ridge_reg_param(train, 1.0)
     out = []
     evaluator = RegressionEvaluator(labelCol=ml.LABEL, predictionCol="prediction", metricName="r2")
@@ -320,28 +324,45 @@ def tune_best_models(spark: SparkSession, data_dir: str, n_iter: int = 20, folds
 # ---------------------------------------------------------------- stacking and fusion
 
 
-def stacking_ensemble(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Linear meta-model over five-fold out-of-fold predictions of linear, forest and boosting base models."""
-    split = _split(spark, data_dir, seed).cache()
-    train = split.filter(F.col("split") == "train").withColumn("fold", md5_mod(F.col("id").cast("string"), folds).cast("int"))
-    test = split.filter(F.col("split") == "test")
+def out_of_fold_predictions(spark: SparkSession, data_dir: str, model_root: str, folds: int = 5, trees: int = 200,
+                            rounds: int = 200) -> DataFrame:
+    """Each training film's revenue and predictions by models that were fitted without its fold.
+
+    The table is kept beside the saved models, since stacking and fusion both need it.
+    """
+    def build() -> DataFrame:
+        train = _split(spark, data_dir).filter("split = 'train'").withColumn(
+            "fold", md5_mod(F.col("id").cast("string"), folds).cast("int")).cache()
+
+        def fold_predictions(fold: int) -> DataFrame:
+            fit_on = ml.training_rows(train.filter(F.col("fold") != fold))
+            ridge_param = ml.ridge_reg_param(fit_on, 1.0)
+            regressors = {n: ml.estimator(n, ridge_param, trees=trees, rounds=rounds) for n in ml.MODEL_NAMES}
+            fitted = ml.fit_side_by_side(fit_on, ml.MODEL_FEATURES, regressors)
+            return ml.with_predictions(train.filter(F.col("fold") == fold), fitted)
+
+        with ThreadPool(folds) as pool:
+            parts = pool.map(fold_predictions, range(folds))
+        return reduce(DataFrame.unionByName, parts).select("id", ml.LABEL, "fold", *(f"pred_{n}" for n in ml.MODEL_NAMES))
+
+    return StageStore(spark, model_root).run(f"_out_of_fold_{folds}", build)
+
+
+def stacking_ensemble(spark: SparkSession, data_dir: str, model_root: str | None = None, folds: int = 5, trees: int = 200,
+                      rounds: int = 200) -> DataFrame:
+    """Linear meta-model over out-of-fold predictions of linear, forest and boosting base models.
+
+    For test films the base models are the saved ones, fitted on all training films.
+    """
+    root = model_root or _root(spark, data_dir, "models")
     bases = ["linear", "random_forest", "gradient_boosting"]
-    oof = None
-    for k in range(folds):
-        fit_on, held = train.filter(F.col("fold") != k), train.filter(F.col("fold") == k)
-        part = held.select("id", ml.LABEL)
-        for name in bases:
-            model = ml.pipeline(ml.MODEL_FEATURES, ml.estimator(name, preset="light")).fit(fit_on)
-            part = part.join(model.transform(held).select("id", F.col("prediction").alias(f"pred_{name}")), "id")
-        oof = part if oof is None else oof.unionByName(part)
     preds = [f"pred_{b}" for b in bases]
-    meta_in = VectorAssembler(inputCols=preds, outputCol="features").transform(oof)
-    meta = LinearRegression(featuresCol="features", labelCol=ml.LABEL, solver="normal").fit(meta_in)
-    scored = test.select("id", ml.LABEL)
-    for name in bases:
-        model = ml.pipeline(ml.MODEL_FEATURES, ml.estimator(name, preset="light")).fit(train)
-        scored = scored.join(model.transform(test).select("id", F.col("prediction").alias(f"pred_{name}")), "id")
-    final = meta.transform(VectorAssembler(inputCols=preds, outputCol="features").transform(scored))
+    saved = {name: load_model(spark, data_dir, name, root) for name in bases}
+    learnt = mean_for_unusable(out_of_fold_predictions(spark, data_dir, root, folds, trees, rounds), preds)
+    assembler = VectorAssembler(inputCols=preds, outputCol="features")
+    meta = LinearRegression(featuresCol="features", labelCol=ml.LABEL, solver="normal").fit(assembler.transform(learnt))
+    test = ml.with_predictions(_split(spark, data_dir).filter("split = 'test'").select("id", ml.LABEL, *ml.MODEL_FEATURES), saved)
+    final = meta.transform(assembler.transform(mean_for_unusable(test, preds)))
     return final.select("id", F.col(ml.LABEL).alias("y"), F.col("prediction").alias("pred_stack"))
 
 
@@ -426,24 +447,18 @@ FROM d
 """
 
 
-def fuse_predictions(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+def fuse_predictions(spark: SparkSession, data_dir: str, model_root: str | None = None, folds: int = 5, trees: int = 200,
+                     rounds: int = 200) -> DataFrame:
     """Individual and fused test-split metrics of the saved models (equal, priority, performance, stacking).
 
-    Performance weights and the stacking meta-model are learned on the train
-    split's predictions, so every reported metric is out of sample.
+    Performance weights and the stacking meta-model are learned on out-of-fold
+    predictions, so no weight rests on a film that its model was fitted on.
     """
     root = model_root or _root(spark, data_dir, "models")
-    split = _split(spark, data_dir).cache()
-    scored = split.select("id", "split", ml.LABEL)
-    preds = []
-    for name in ml.MODEL_NAMES:
-        model = load_model(spark, data_dir, name, root)
-        p = model.transform(split).select("id", ml.safe_prediction(F.col("prediction")).alias(f"pred_{name}"))
-        scored = scored.join(p, "id")
-        preds.append(f"pred_{name}")
-    means = scored.agg(*(F.avg(p).alias(p) for p in preds)).first().asDict()
-    scored = scored.na.fill({p: mean or 0.0 for p, mean in means.items()}).cache()
-    train, test = scored.filter(F.col("split") == "train"), scored.filter(F.col("split") == "test")
+    preds = [f"pred_{name}" for name in ml.MODEL_NAMES]
+    saved = {name: load_model(spark, data_dir, name, root) for name in ml.MODEL_NAMES}
+    train = mean_for_unusable(out_of_fold_predictions(spark, data_dir, root, folds, trees, rounds), preds)
+    test = mean_for_unusable(ml.with_predictions(_split(spark, data_dir).filter("split = 'test'"), saved), preds).select("id", ml.LABEL, *preds).cache()
     r2 = r2_scores(train, ml.LABEL, preds)
     priority = {f"pred_{k}": v for k, v in PRIORITY_WEIGHTS.items()}
     fused = test

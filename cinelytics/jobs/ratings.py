@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cinelytics.functions import titles
 from cinelytics.functions.dates import epoch_to_utc_ntz
 from cinelytics.jobs import sqlparts as q
-from cinelytics.operators.stats import first_row
 from cinelytics.session import fresh_path
 from cinelytics.sources import read_table, write_table
 from cinelytics.streaming.ratings_rollup import ratings_stream, run_rollup
@@ -98,19 +97,16 @@ SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, ratings DESC, movie_id
 """
 
 
-def approx_distinct_report(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog++ distinct counts per column; columns estimated below ``exact_below`` are counted exactly.
+def approx_distinct_report(spark: SparkSession, data_dir: str, log_entries: int = 14) -> DataFrame:
+    """Distinct values per column by theta sketches, all in one pass.
 
-    The estimate pass is one aggregate with a few kilobytes of sketch state per
-    task; the exact pass only runs for low-cardinality columns, whose partial
-    aggregation state is small by definition.
+    A sketch keeps ``2 ** log_entries`` hashes: it counts exactly up to that many
+    distinct values and with a relative error of 0.8 % beyond.
     """
-    r = _ratings(spark, data_dir)
-    est = first_row(r.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in RATING_COLUMNS]))
-    small = [c for c in RATING_COLUMNS if (est.get(c) or 0) < exact_below]
-    exact = first_row(r.agg(*[F.countDistinct(c).alias(c) for c in small])) if small else {}
-    rows = [(c, int(exact[c] if c in exact else est[c] or 0)) for c in RATING_COLUMNS]
-    return spark.createDataFrame(rows, "column string, approx_distinct bigint")
+    estimates = _ratings(spark, data_dir).agg(
+        *[F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)).alias(c) for c in RATING_COLUMNS])
+    return estimates.unpivot([], RATING_COLUMNS, "column", "approx_distinct").withColumn(
+        "approx_distinct", F.coalesce("approx_distinct", F.lit(0)).cast("long"))
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

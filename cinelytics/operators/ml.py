@@ -7,7 +7,9 @@ training rows only, and a saved ``PipelineModel`` scores new rows the same way.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from multiprocessing.pool import ThreadPool
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,9 @@ GENRE_FEATURES = [flag_name("genre_", g) for g in GENRES]
 MODEL_FEATURES = BASE_FEATURES + GENRE_FEATURES
 LABEL = "revenue"
 
+#: Partitions of training rows. Raise it for more than some ten million rows; the fitted trees change with it.
+TRAINING_PARTITIONS = 8
+
 
 def feature_frame(films: DataFrame) -> DataFrame:
     """id, label, five-year stratum and the model features of each distinct film."""
@@ -58,9 +63,8 @@ def ridge_reg_param(df: DataFrame, alpha: float, label: str = LABEL) -> float:
     return alpha * sd / n if n else 0.0
 
 
-def estimator(name: str, ridge_param: float = 0.0, seed: int = 42, preset: str = "full"):
-    """Regressor presets by name: linear, ridge, lasso, elastic_net, random_forest, gradient_boosting."""
-    light = preset == "light"
+def estimator(name: str, ridge_param: float = 0.0, seed: int = 42, trees: int = 200, rounds: int = 200):
+    """Regressors by name: linear, ridge, lasso, elastic_net, random_forest, gradient_boosting."""
     if name == "linear":
         return LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal")
     if name == "ridge":
@@ -71,26 +75,52 @@ def estimator(name: str, ridge_param: float = 0.0, seed: int = 42, preset: str =
         return LinearRegression(featuresCol="features", labelCol=LABEL, regParam=ridge_param or 0.1,
                                 elasticNetParam=1.0 if name == "lasso" else 0.5)
     if name == "random_forest":
-        return RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=50 if light else 200,
-                                     maxDepth=8 if light else 15, minInstancesPerNode=4, featureSubsetStrategy="sqrt",
-                                     seed=seed)
+        return RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees, maxDepth=15,
+                                     minInstancesPerNode=4, featureSubsetStrategy="sqrt", seed=seed)
     if name == "gradient_boosting":
-        return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=40 if light else 200, stepSize=0.05 if not light else 0.1,
-                            maxDepth=5 if light else 7, subsamplingRate=0.7, seed=seed)
+        return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=rounds, stepSize=0.05, maxDepth=7,
+                            subsamplingRate=0.7, seed=seed)
     raise ValueError(f"unknown model {name!r}")
 
 
 MODEL_NAMES = ["linear", "ridge", "random_forest", "gradient_boosting"]
 
 
-def pipeline(features: list[str], model) -> Pipeline:
+def preparation(features: list[str]) -> list:
+    """Stages that fill missing features with their means and scale them."""
     filled = [f"{c}__f" for c in features]
-    return Pipeline(stages=[
+    return [
         Imputer(strategy="mean", inputCols=features, outputCols=filled),
         VectorAssembler(inputCols=filled, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        model,
-    ])
+    ]
+
+
+def pipeline(features: list[str], model) -> Pipeline:
+    return Pipeline(stages=[*preparation(features), model])
+
+
+def fit_side_by_side(train: DataFrame, features: list[str], regressors: dict) -> dict[str, PipelineModel]:
+    """Fit several regressors at the same time on rows that are filled and scaled once.
+
+    Each result is a whole pipeline that takes raw features.
+    """
+    prepared = Pipeline(stages=preparation(features)).fit(train)
+    rows = prepared.transform(train).select("features", LABEL).persist()
+    try:
+        with ThreadPool(len(regressors)) as pool:
+            fitted = pool.map(lambda regressor: regressor.fit(rows), regressors.values())
+    finally:
+        rows.unpersist()
+    return {name: PipelineModel([*prepared.stages, model]) for name, model in zip(regressors, fitted)}
+
+
+def with_predictions(rows: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """Add ``pred_<name>`` for each model; a prediction that is no finite number is null."""
+    for name, model in models.items():
+        kept = rows.columns
+        rows = model.transform(rows).select(*kept, safe_prediction(F.col("prediction")).alias(f"pred_{name}"))
+    return rows
 
 
 def safe_prediction(c: Column) -> Column:
@@ -119,13 +149,10 @@ def actual_vs_predicted(scored: DataFrame, key: str = "id", y: str = LABEL, pred
                          (F.col(y).cast("double") - F.col(pred).cast("double")).alias("residual"))
 
 
-def sized_for_training(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
-    """Coalesce to about one partition per ``rows_per_partition`` rows, never above the current count.
+def training_rows(df: DataFrame, partitions: int = TRAINING_PARTITIONS, key: str = "id") -> DataFrame:
+    """Rows placed and ordered by ``key`` over a fixed number of partitions.
 
-    Iterative learners (boosting, forests) run one or more jobs per round; on a
-    small training set most of each job is task overhead, while a large one
-    keeps all of its partitions. Coalescing merges partitions without a shuffle.
+    Forests and boosting draw their samples partition by partition, so the same
+    rows in the same places give the same model, however they were read.
     """
-    n = df.count()
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(max(1, min(current, -(-n // rows_per_partition))))
+    return df.repartition(partitions, key).sortWithinPartitions(key)

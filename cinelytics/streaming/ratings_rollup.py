@@ -1,21 +1,17 @@
 """Per-film rating rollup maintained by Structured Streaming.
 
 Ratings are read as a file stream in arrival order. Redelivered rows are
-removed by streaming de-duplication over the whole row (state kept in the
-state store, partitioned by the row's hash), so nothing is counted twice and
-late rows, which are still genuine ratings, are never discarded. Two
-aggregations run off the de-duplicated stream: counts, sums and time range per
-film, and the number of distinct users per film (a second de-duplication on
-film and user). Each writes its complete result table per micro-batch into a
-folder under the checkpoint root, so a restarted query resumes from its
-checkpoint and the tables never double count.
+removed by streaming de-duplication over the whole row, so nothing is counted
+twice and late rows, which are still genuine ratings, are never discarded. Each
+micro-batch adds one small table: its new ratings combined per film and user.
+The rollup merges these tables. A batch that is repeated after a restart
+replaces its own table, so restarts never count twice.
 
 Scale: exact de-duplication without a watermark keeps one state entry per
 distinct rating, spread over the state store's shuffle partitions. For very
 large streams run the session with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so state lives on local
-disk rather than executor memory; the per-film aggregates themselves keep one
-small state row per film.
+disk rather than executor memory.
 """
 
 from __future__ import annotations
@@ -28,13 +24,6 @@ from pyspark.sql import functions as F
 from cinelytics.sources.catalog import RAW_SCHEMAS
 
 
-def _sink(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def ratings_stream(spark: SparkSession, source_dir: str, file_name: str = "ratings.parquet",
                    files_per_trigger: int = 1) -> DataFrame:
     return (
@@ -44,23 +33,19 @@ def ratings_stream(spark: SparkSession, source_dir: str, file_name: str = "ratin
 
 
 def run_rollup(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Run both aggregations until the available input is consumed; return the joined rollup."""
-    distinct_rows = stream.dropDuplicates(["user_id", "movie_id", "rating", "ts"])
-    counts = distinct_rows.groupBy("movie_id").agg(
-        F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"), F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"))
-    users = distinct_rows.select("movie_id", "user_id").dropDuplicates(["movie_id", "user_id"]).groupBy("movie_id").agg(
-        F.count("*").alias("users"))
-    queries = []
-    for name, agg in (("counts", counts), ("users", users)):
-        queries.append(
-            agg.writeStream.outputMode("complete").foreachBatch(_sink(os.path.join(root, "tables", name)))
-            .option("checkpointLocation", os.path.join(root, "checkpoints", name)).trigger(availableNow=True).start()
-        )
-    for query in queries:
-        query.awaitTermination()
-    c = spark.read.parquet(os.path.join(root, "tables", "counts"))
-    u = spark.read.parquet(os.path.join(root, "tables", "users"))
-    return c.join(u, "movie_id", "left").select(
-        "movie_id", "ratings", F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"),
-        (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"), "first_ts", "last_ts")
+    """Take in the available input, going on from what ``root`` holds; return the rollup of all of it."""
+    combined = os.path.join(root, "per_film_and_user")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("movie_id", "user_id").agg(
+            F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated"),
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        ).write.mode("overwrite").parquet(os.path.join(combined, f"batch={batch_id}"))
+
+    stream.dropDuplicates(["user_id", "movie_id", "rating", "ts"]).writeStream.foreachBatch(add_batch).option(
+        "checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    merged = [F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"), F.sum("rated").alias("rated"),
+              F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    per_user = spark.read.parquet(combined).groupBy("movie_id", "user_id").agg(*merged)
+    return per_user.groupBy("movie_id").agg(F.count("user_id").alias("users"), *merged).select(
+        "movie_id", "ratings", "users", F.try_divide("rating_sum", "rated").alias("mean_rating"), "first_ts", "last_ts")
