@@ -328,7 +328,8 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, model_root: str,
                             rounds: int = 200) -> DataFrame:
     """Each training film's revenue and predictions by models that were fitted without its fold.
 
-    The table is kept beside the saved models, since stacking and fusion both need it.
+    The table is kept beside the saved models, since stacking and fusion both need it;
+    each choice of folds, trees and rounds has its own.
     """
     def build() -> DataFrame:
         train = _split(spark, data_dir).filter("split = 'train'").withColumn(
@@ -345,7 +346,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, model_root: str,
             parts = pool.map(fold_predictions, range(folds))
         return reduce(DataFrame.unionByName, parts).select("id", ml.LABEL, "fold", *(f"pred_{n}" for n in ml.MODEL_NAMES))
 
-    return StageStore(spark, model_root).run(f"_out_of_fold_{folds}", build)
+    return StageStore(spark, model_root).run(f"_out_of_fold_{folds}_{trees}_{rounds}", build)
 
 
 def stacking_ensemble(spark: SparkSession, data_dir: str, model_root: str | None = None, folds: int = 5, trees: int = 200,

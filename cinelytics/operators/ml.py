@@ -30,8 +30,8 @@ GENRE_FEATURES = [flag_name("genre_", g) for g in GENRES]
 MODEL_FEATURES = BASE_FEATURES + GENRE_FEATURES
 LABEL = "revenue"
 
-#: Partitions of training rows. Raise it for more than some ten million rows; the fitted trees change with it.
-TRAINING_PARTITIONS = 8
+#: Training rows that one task holds.
+TRAINING_ROWS_PER_PARTITION = 1_000_000
 
 
 def feature_frame(films: DataFrame) -> DataFrame:
@@ -149,10 +149,11 @@ def actual_vs_predicted(scored: DataFrame, key: str = "id", y: str = LABEL, pred
                          (F.col(y).cast("double") - F.col(pred).cast("double")).alias("residual"))
 
 
-def training_rows(df: DataFrame, partitions: int = TRAINING_PARTITIONS, key: str = "id") -> DataFrame:
-    """Rows placed and ordered by ``key`` over a fixed number of partitions.
+def training_rows(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION, key: str = "id") -> DataFrame:
+    """Rows placed and ordered by ``key``, over as many partitions as they fill.
 
     Forests and boosting draw their samples partition by partition, so the same
-    rows in the same places give the same model, however they were read.
+    rows in the same places give the same model, however they were read. Boosting
+    runs several jobs a round; half-empty partitions would only add tasks to each.
     """
-    return df.repartition(partitions, key).sortWithinPartitions(key)
+    return df.repartition(max(1, -(-df.count() // rows_per_partition)), key).sortWithinPartitions(key)

@@ -69,6 +69,11 @@ def test_each_training_film_has_one_prediction_from_other_folds(spark, folder, r
     assert np.allclose(found.pred_linear[rows.index[own]], design[own] @ weights, rtol=1e-3, atol=1e-4 * rows.revenue.max())
 
 
+def test_other_settings_get_their_own_out_of_fold_table(spark, folder, root):
+    column = lambda trees: {r.id: r.pred_random_forest for r in models.out_of_fold_predictions(spark, folder, root, 2, trees, 1).collect()}
+    assert column(1) != column(3)
+
+
 def test_stack_and_fusion_score_test_films_only(spark, folder, root):
     stacked = models.stacking_ensemble(spark, folder, root, **SIZE).toPandas()
     test = models._split(spark, folder).filter("split = 'test'").toPandas()
