@@ -5,7 +5,8 @@ of a corpus repeats, and the rest need not be sorted:
 
 1. Each window of 50 bytes is filed under the smallest hash among its 16-byte strings. Equal
    windows have equal keys, and neighbouring windows mostly share one. Keys that occur in one
-   document only are dropped with their windows.
+   document only are dropped with their windows. A key with much text, as at the edge of a
+   widely shared passage, is replaced by a hash of each whole window.
 2. The text around the windows of other keys goes to a bucket by key, once for each group of
    documents. There, its suffixes are ordered by a difference cover, neighbours with equal
    prefixes are compared, and each window learns the smallest document that has it.
@@ -42,7 +43,7 @@ BUCKET_BYTES = 6_000_000
 #: Windows whose keys are computed at a time, few enough for a core's own cache.
 WINDOWS_AT_ONCE = 1 << 15
 
-#: Bytes of text whose suffixes are sorted together, unless one key has more.
+#: Bytes of text whose suffixes are sorted together. A key with more of them is split by window.
 SORTED_AT_ONCE = 1 << 18
 
 #: Stands for a missing doc_id, which comes after all others.
@@ -71,6 +72,17 @@ def window_keys(text: np.ndarray) -> np.ndarray:
     return mix(np.minimum(gram[: len(gram) - (width - span)], gram[width - span :]))
 
 
+def whole_window_keys(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of the windows at ``starts``."""
+    padded = np.zeros((len(starts), -(-LENGTH // 8) * 8), np.uint8)
+    if len(starts):
+        padded[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[starts]
+    key = np.zeros(len(starts), np.uint64)
+    for word in padded.view("<u8").T:
+        key = mix(key * np.uint64(0xFF51AFD7ED558CCD) + word + np.uint64(1))
+    return mix(key)
+
+
 class Slice:
     """Documents of one row: bytes, ends and ids; and the runs of windows that share a key."""
 
@@ -104,34 +116,42 @@ class Slice:
         self.keys, self.starts, self.counts = join(keys, np.uint64), join(starts, np.int64), join(counts, np.int64)
         self.docs = self.ids[np.searchsorted(self.ends, self.starts, side="right")]
 
-    def distinct_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct keys, whether two documents here have them, and each run's number among them."""
+    def distinct_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct keys, whether two documents here have them, their bytes of text, and each run's number among them."""
         order = np.argsort(self.keys, kind="stable")
         key, doc = self.keys[order], self.docs[order]
         first = np.ones(len(key), bool)
         first[1:] = key[1:] != key[:-1]
         at = np.flatnonzero(first)
         if not len(at):
-            return key, np.zeros(0, bool), order
+            return key, np.zeros(0, bool), np.zeros(0, np.int64), order
         number = np.empty(len(key), np.int64)
         number[order] = np.cumsum(first) - 1
-        return key[at], np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at), number
+        return key[at], np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at), np.add.reduceat(self.counts[order] + LENGTH - 1, at), number
+
+    def regions(self, shared: np.ndarray, large: np.ndarray, number: np.ndarray):
+        """Texts around runs whose key is ``shared``, as a dict from (key, text) to [smallest doc, windows, place] in key order.
 
-    def regions(self, shared: np.ndarray, number: np.ndarray):
-        """Texts around runs whose key is ``shared``, as a dict from (key, text) to [smallest doc, windows] in key order, and those runs."""
+        Runs of ``large`` keys are cut into single windows with keys of their own. Also
+        returns the start, windows, document and place in the dict of every run.
+        """
         runs = np.flatnonzero(shared[number]) if len(number) else number
-        runs = runs[np.argsort(self.keys[runs], kind="stable")]
-        found: dict[bytes, list] = {}
-        names = []
-        for key, start, count, doc in zip(*(a[runs].tolist() for a in (self.keys, self.starts, self.counts, self.docs))):
-            name = (key, self.raw[start : start + count + LENGTH - 1])
-            names.append(name)
-            known = found.get(name)
-            if known is None:
-                found[name] = [doc, count]
-            elif doc < known[0]:
+        cut = large[number[runs]] if len(number) else np.zeros(0, bool)
+        times = np.where(cut, self.counts[runs], 1)
+        runs, cut = np.repeat(runs, times), np.repeat(cut, times)
+        starts = self.starts[runs] + np.arange(len(runs)) - np.repeat(np.cumsum(times) - times, times)
+        keys, counts = self.keys[runs], np.where(cut, 1, self.counts[runs])
+        keys[cut] = whole_window_keys(self.text, starts[cut])
+        order = np.argsort(keys, kind="stable")
+        starts, counts, docs = starts[order], counts[order], self.docs[runs][order]
+        found: dict[tuple[int, bytes], list[int]] = {}
+        places = np.empty(len(order), np.int64)
+        for i, (key, start, count, doc) in enumerate(zip(keys[order].tolist(), starts.tolist(), counts.tolist(), docs.tolist())):
+            known = found.setdefault((key, self.raw[start : start + count + LENGTH - 1]), [doc, count, len(found)])
+            if doc < known[0]:
                 known[0] = doc
-        return found, runs, names
+            places[i] = known[2]
+        return found, starts, counts, docs, places
 
 
 def bucket_bounds(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,19 +166,21 @@ def batch_of(schema: list[tuple[str, pa.DataType]], rows: list[tuple]) -> pa.Rec
     return pa.record_batch([pa.array(c, kind) for c, (_, kind) in zip(columns, schema)], names=[name for name, _ in schema])
 
 
-SENT_KEYS = [("bucket", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("here", pa.binary())]
+SENT_KEYS = [("bucket", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("here", pa.binary()), ("sizes", pa.binary())]
 SENT_TEXT = [("bucket", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("text", pa.binary()), ("windows", pa.binary()), ("docs", pa.binary())]
 ANSWER = [("slice", pa.int64()), ("bucket", pa.int32()), ("bits", pa.binary())]
 
 
 def shared_keys(table: pa.Table) -> pa.Table:
-    """For the keys that slices sent to a bucket, whether two documents have them."""
+    """For the keys that slices sent to a bucket, whether two documents have them and whether their text is too much to sort at once."""
     sent = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
     here = np.concatenate([np.frombuffer(x, bool) for x in table.column("here").to_pylist()])
+    sizes = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("sizes").to_pylist()])
     number, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)[1:]
-    shared = counts > 1
+    shared, total = counts > 1, np.zeros(len(counts), np.int64)
     shared[number[here]] = True
-    bits, ends = shared[number], np.cumsum([len(x) for x in sent])
+    np.add.at(total, number, sizes)
+    bits, ends = np.stack([shared, total > SORTED_AT_ONCE], 1)[number], np.cumsum([len(x) for x in sent])
     answers = [np.packbits(part).tobytes() for part in np.split(bits, ends[:-1])]
     return pa.Table.from_batches([batch_of(ANSWER, list(zip(table.column("slice").to_pylist(), table.column("bucket").to_pylist(), answers)))])
 
@@ -223,7 +245,7 @@ def unpacked(answers: list[dict] | None, sizes: dict[int, int]) -> np.ndarray:
 def region_sizes(found: dict, buckets: int) -> tuple[dict[int, int], list[tuple[int, int, int]]]:
     """Windows in each bucket, and (bucket, first region, end) for regions in key order."""
     used, bounds = bucket_bounds(np.array([key for key, _ in found], np.uint64), buckets)
-    windows = np.concatenate([[0], np.cumsum([count for _, count in found.values()])]).astype(np.int64)
+    windows = np.concatenate([[0], np.cumsum([count for _, count, _ in found.values()])]).astype(np.int64)
     cuts = list(zip(used.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()))
     return {b: int(windows[z] - windows[a]) for b, a, z in cuts}, cuts
 
@@ -269,20 +291,21 @@ def _without_repeats(docs: DataFrame, report: bool) -> DataFrame:
 
     def send_keys(batches):
         for row, own in opened(batches):
-            keys, here, _ = own.distinct_keys()
+            keys, here, sizes, _ = own.distinct_keys()
             used, bounds = bucket_bounds(keys, buckets)
-            yield batch_of(SENT_KEYS, [(b, row["slice"], keys[i:j].tobytes(), here[i:j].tobytes()) for b, i, j in zip(used.tolist(), bounds, bounds[1:])])
+            yield batch_of(SENT_KEYS, [(b, row["slice"], keys[i:j].tobytes(), here[i:j].tobytes(), sizes[i:j].tobytes()) for b, i, j in zip(used.tolist(), bounds, bounds[1:])])
 
     def shared_regions(row: dict, own: Slice):
-        keys, _, number = own.distinct_keys()
+        keys, _, _, number = own.distinct_keys()
         used, bounds = bucket_bounds(keys, buckets)
-        return own.regions(unpacked(row["shared"], dict(zip(used.tolist(), np.diff(bounds).tolist()))), number)
+        shared, large = unpacked(row["shared"], dict(zip(used.tolist(), (2 * np.diff(bounds)).tolist()))).reshape(-1, 2).T
+        return own.regions(shared, large, number)
 
     def send_text(batches):
         for row, own in opened(batches):
             found = shared_regions(row, own)[0]
             texts, keys = [text for _, text in found], np.array([key for key, _ in found], np.uint64)
-            docs_windows = np.array(list(found.values()), np.int64).reshape(-1, 2)
+            docs_windows = np.array(list(found.values()), np.int64).reshape(-1, 3)
             yield batch_of(
                 SENT_TEXT,
                 [(b, row["slice"], keys[i:j].tobytes(), b"".join(texts[i:j]), docs_windows[i:j, 1].tobytes(), docs_windows[i:j, 0].tobytes()) for b, i, j in region_sizes(found, buckets)[1]],
@@ -290,15 +313,13 @@ def _without_repeats(docs: DataFrame, report: bool) -> DataFrame:
 
     def finish(batches):
         for row, own in opened(batches):
-            found, runs, names = shared_regions(row, own)
+            found, starts, counts, docs, places = shared_regions(row, own)
             bits = unpacked(row["earlier"], region_sizes(found, buckets)[0])
-            offset, at = {}, 0
-            for name, (_, count) in found.items():
-                offset[name], at = at, at + count
-            starts, counts = own.starts[runs], own.counts[runs]
-            copy = own.docs[runs] > np.array([found[name][0] for name in names], np.int64)
+            least, windows, _ = np.array(list(found.values()), np.int64).reshape(-1, 3).T
+            offset = np.cumsum(windows) - windows
+            copy = docs > least[places]
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            gone = np.repeat(copy, counts) | bits[np.repeat(np.array([offset[name] for name in names], np.int64), counts) + within]
+            gone = np.repeat(copy, counts) | bits[np.repeat(offset[places], counts) + within]
             begin = (np.repeat(starts, counts) + within)[gone]
             depth = np.zeros(len(own.text) + 1, np.int32)
             depth[begin] += 1
@@ -317,7 +338,7 @@ def _without_repeats(docs: DataFrame, report: bool) -> DataFrame:
         return written_once(answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "bits")).alias(name)), "text_slices_answers")
 
     answer = "slice long, bucket int, bits binary"
-    keys = slices.select("slice", "text", "ends", "ids").mapInArrow(send_keys, "bucket int, slice long, keys binary, here binary")
+    keys = slices.select("slice", "text", "ends", "ids").mapInArrow(send_keys, "bucket int, slice long, keys binary, here binary, sizes binary")
     shared = answered(keys.groupBy("bucket").applyInArrow(shared_keys, answer), "shared")
     texts = slices.select("slice", "text", "ends", "ids").join(shared, "slice", "left").mapInArrow(send_text, "bucket int, slice long, keys binary, text binary, windows binary, docs binary")
     earlier = answered(texts.groupBy("bucket").applyInArrow(earlier_windows, answer), "earlier")

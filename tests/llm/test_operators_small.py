@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,6 +201,24 @@ def test_repeated_passages(docs, rows, empty, monkeypatch):
     assert suffix_dedup.passage_report(empty).count() == 0
 
 
+def test_text_around_a_widely_shared_passage_is_split(spark):
+    """Made-up documents with one passage: the text around it differs in each of them."""
+    pick = random.Random(6)
+    noise = lambda: "".join(pick.choices("abcdefgh ", k=60))
+    rows = [(i, noise() + PASSAGE + noise()) for i in range(6000)]
+    own = suffix_dedup.Slice("".join(t for _, t in rows).encode(), np.cumsum([len(t) for _, t in rows]).tobytes(), np.arange(len(rows)).tobytes())
+    keys, here, sizes, number = own.distinct_keys()
+    sent = {"slice": [0], "bucket": [0], "keys": [keys.tobytes()], "here": [here.tobytes()], "sizes": [sizes.tobytes()]}
+    answers = suffix_dedup.shared_keys(pa.table(sent)).to_pylist()
+    shared, large = suffix_dedup.unpacked(answers, {0: 2 * len(keys)}).reshape(-1, 2).T
+    text_of_key = Counter()
+    for key, text in own.regions(shared, large, number)[0]:
+        text_of_key[key] += len(text)
+    assert max(text_of_key.values()) <= suffix_dedup.SORTED_AT_ONCE < max(sizes)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {i: tuple(r)[1:] for i, r in by_id(suffix_dedup.passage_report(docs)).items()} == earlier_strings_removed(rows)
+
+
 def test_repeats_leave_other_columns_and_whole_characters(spark, docs, rows):
     cut = by_id(suffix_dedup.remove_repeats(docs))
     assert all((r.lang, r.fingerprint, r.n_bytes) == ("en", "clash", 5) for r in cut.values())
