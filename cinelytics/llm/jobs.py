@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelytics.llm import byte_bpe, exact_dedup, licences, packing, quality_classifier, repetition, simhash, suffix_dedup, token_shards, url_filter
 
@@ -17,8 +18,9 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document piece in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+    """The place of every document piece in training sequences of 2048 tokens, with a checksum of its ids."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,7 +29,7 @@ FIT_ROUNDS = 300
 #: the leftovers; the share that needs the fewest sequences is taken.
 PLACED_SHARES = (0.9, 0.5, 0.2)
 
-PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, task int, nth long"
+PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, nth long"
 
 
 def cut_pieces(docs: DataFrame, content: str, size: int, end_id: int) -> DataFrame:
@@ -52,15 +51,15 @@ def cut_pieces(docs: DataFrame, content: str, size: int, end_id: int) -> DataFra
                 stop = sizes[row] - (number[row] - 1 - piece) * size
                 start = np.maximum(stop - size, 0)
                 length = stop - start
-                crc = [zlib.crc32(memoryview(ids[r])[4 * a : 4 * b]) for r, a, b in zip(row.tolist(), start.tolist(), stop.tolist())]
+                own = [ids[r][4 * a : 4 * b] for r, a, b in zip(row.tolist(), start.tolist(), stop.tolist())]
                 order = np.argsort(length, kind="stable")
                 run = length[order]
                 nth = np.empty(len(row), np.int64)
                 nth[order] = np.arange(len(row)) - np.searchsorted(run, run) + seen[run]
                 seen += np.bincount(length, minlength=size + 1)
-                columns = [part.column("doc_id").take(pa.array(row)), piece, start, length, crc, np.full(len(row), task), nth]
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
-                yield pa.record_batch([pa.array(c, k) if not isinstance(c, pa.Array) else c for c, k in zip(columns, kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
+                columns = [part.column("doc_id").take(pa.array(row)), piece, start, length, own, np.full(len(row), task), nth]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64()]
+                yield pa.record_batch([pa.array(c, k) if not isinstance(c, pa.Array) else c for c, k in zip(columns, kinds)], names=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, PIECES)
 
@@ -159,8 +158,10 @@ def plan_places(histogram: np.ndarray, size: int) -> dict[int, np.ndarray]:
 
 
 def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 0, tokenizer: str | None = None) -> DataFrame:
-    """One row for each piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+    """One row for each piece: doc_id, piece, start, length, ids, sequence_id, offset.
 
+    ``ids`` are the piece's token ids as little-endian unsigned 32-bit numbers. The pieces of
+    a sequence, joined by offset, are its tokens; what remains up to ``size`` is padding.
     Each document is its token ids and ``end_id``; a null or empty text is only that id.
     Every row is packed, rows with equal or null doc_id too; other columns are ignored.
     """
@@ -182,11 +183,11 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 0, tokenizer
                 at = np.searchsorted(rows[:, 0], rank[own], side="right") - 1
                 sequence[own] = rows[at, 1] + rank[own] - rows[at, 0]
                 offset[own] = rows[at, 2]
-            kept = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
-            yield pa.record_batch([*kept, pa.array(sequence), pa.array(offset)], names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+            kept = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids")]
+            yield pa.record_batch([*kept, pa.array(sequence), pa.array(offset)], names=["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     return (
         pieces.join(counts.select("length", "task", "before"), ["length", "task"])
-        .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", (F.col("before") + F.col("nth")).alias("rank"))
-        .mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", (F.col("before") + F.col("nth")).alias("rank"))
+        .mapInArrow(place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
     )

@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cinelytics.llm import byte_bpe, exact_dedup, licences, packing, quality_classifier, repetition, simhash, suffix_dedup, suffix_order, token_shards, url_filter
+from cinelytics.llm import byte_bpe, exact_dedup, jobs, licences, packing, quality_classifier, repetition, simhash, suffix_dedup, suffix_order, token_shards, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE = "the quick brown fox jumps over the lazy dog near the old mill by the river, twice a day. "
@@ -100,7 +100,7 @@ def test_packing(docs, rows, empty):
         ids, cut = token_ids(text) + [0], sorted(own[i], key=lambda p: p.piece)
         assert [p.piece for p in cut] == list(range(-(-len(ids) // size)))
         assert all(p.length == size for p in cut[1:]) and sum(p.length for p in cut) == len(ids)
-        assert all(p.ids_crc32 == checksum(ids[p.start : p.start + p.length]) for p in cut)
+        assert all(np.frombuffer(p.ids, "<u4").tolist() == ids[p.start : p.start + p.length] for p in cut)
     for spans in places.values():
         end = 0
         for offset, length in sorted(spans):
@@ -112,6 +112,14 @@ def test_packing(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_job_has_checksums_of_the_ids(docs, rows, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.best_fit_packing(docs.sparkSession, str(tmp_path))
+    assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    ids = {i: token_ids(text) + [0] for i, text in rows}
+    assert all(p.ids_crc32 == checksum(ids[p.doc_id][p.start : p.start + p.length]) for p in found.collect())
+
+
 def test_packing_plan_is_close_to_the_bound():
     lengths = np.random.default_rng(5).integers(1, 2049, 20_000)
     histogram = np.bincount(lengths, minlength=2049)
