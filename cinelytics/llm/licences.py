@@ -4,13 +4,20 @@ Words are runs of letters and digits in lower case. Consecutive lines that hold
 of a template are compared, as windows of whole lines, with the templates of a fitting
 size: a coefficient of at least t needs sizes whose ratio is between t / (2 - t) and its
 inverse, so all other templates are left out before any bigrams are counted.
+
+A notice may also share its lines with other words. So windows of words that begin and
+end with a bigram of a template are compared with it too, wherever lines break. They
+count as no smaller than the template: without the words that follow, "CC BY-SA 3.0"
+would pass for version 4.0.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +46,7 @@ Redistributions in binary form must reproduce the above copyright notice, this l
     ("CC-BY-SA-4.0", "copyleft", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "noncommercial", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "noncommercial", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("all-rights-reserved", "reserved", "All rights reserved."),
 )
 
 _WORD = re.compile(r"[^\W_]+")
@@ -61,6 +69,7 @@ class LicenceScanner:
         self.templates = [(name, kind, Counter(zip(w, w[1:]))) for name, kind, text in templates if len(w := words_of(text)) > 1]
         self.known = set().union(*(bigrams for *_, bigrams in self.templates))
         self.first = {a for a, _ in self.known}
+        self.owners = {pair: [i for i, (*_, bigrams) in enumerate(self.templates) if pair in bigrams] for pair in self.known}
         self.ratio = least / (2 - least)
         self.largest = max(bigrams.total() for *_, bigrams in self.templates) / self.ratio
 
@@ -74,11 +83,10 @@ class LicenceScanner:
                 best = max(best, (dice(own, bigrams), name, kind))
         return best
 
-    def blocks(self, text: str) -> Iterator[list[tuple[int, list[str]]]]:
+    def blocks(self, lines: list[list[str]]) -> Iterator[list[tuple[int, list[str]]]]:
         """Runs of consecutive lines, numbered, that each hold a known bigram; blank lines may lie between."""
         block: list[tuple[int, list[str]]] = []
-        for number, line in enumerate(text.split("\n")):
-            words = words_of(line)
+        for number, words in enumerate(lines):
             if not words:
                 continue
             if not self.first.isdisjoint(words) and not self.known.isdisjoint(zip(words, words[1:])):
@@ -89,10 +97,9 @@ class LicenceScanner:
         if block:
             yield block
 
-    def scan(self, text: str) -> list[tuple[str, str, float, int, int]]:
-        """(licence, kind, coefficient, first line, last line) of notices that share no line, best first choice."""
-        found = []
-        for block in self.blocks(text):
+    def line_windows(self, lines: list[list[str]], begins: list[int]) -> Iterator[tuple[float, int, int, str, str]]:
+        """(coefficient, first word, end, licence, kind) of whole lines that fit a template."""
+        for block in self.blocks(lines):
             for i in range(len(block)):
                 words: list[str] = []
                 for number, more in block[i:]:
@@ -101,14 +108,44 @@ class LicenceScanner:
                         break
                     score, name, kind = self.best(words)
                     if score >= self.least:
-                        found.append((-score, block[i][0], number, name, kind))
+                        yield score, begins[block[i][0]], begins[number + 1], name, kind
+
+    def word_windows(self, words: list[str]) -> Iterator[tuple[float, int, int, str, str]]:
+        """The same for windows of words that begin and end with a bigram of the template."""
+        pairs, hits = list(zip(words, words[1:])), defaultdict(list)
+        for at, pair in enumerate(pairs):
+            for template in self.owners.get(pair, ()):
+                hits[template].append(at)
+        for template, places in hits.items():
+            name, kind, bigrams = self.templates[template]
+            size = bigrams.total()
+            needed = max(1, int(self.least * size))
+            for i, (first, last) in enumerate(zip(places, places[needed - 1 :])):
+                if last - first >= size / self.ratio:
+                    continue
+                left, shared = dict(bigrams), 0
+                for at in places[i:]:
+                    if at - first >= size / self.ratio:
+                        break
+                    if left[pairs[at]]:
+                        left[pairs[at]] -= 1
+                        shared += 1
+                        score = 2 * shared / (size + max(size, at - first + 1))
+                        if score >= self.least:
+                            yield score, first, at + 2, name, kind
+
+    def scan(self, text: str) -> list[tuple[str, str, float, int, int]]:
+        """(licence, kind, coefficient, first line, last line) of notices that share no word; the best, then the longest, is chosen first."""
+        lines = [words_of(line) for line in text.split("\n")]
+        begins = [0, *accumulate(map(len, lines))]
+        found = [*self.line_windows(lines, begins), *self.word_windows([word for words in lines for word in words])]
         taken: set[int] = set()
         out = []
-        for score, first, last, name, kind in sorted(found):
-            if taken.isdisjoint(range(first, last + 1)):
-                taken.update(range(first, last + 1))
-                out.append((name, kind, -score, first, last))
-        return sorted(out, key=lambda notice: notice[3])
+        for score, first, end, name, kind in sorted(found, key=lambda f: (-f[0], f[1] - f[2], *f[1:])):
+            if taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                out.append((first, (name, kind, score, bisect_right(begins, first) - 1, bisect_right(begins, end - 1) - 1)))
+        return [notice for _, notice in sorted(out)]
 
 
 def licence_notices(docs: DataFrame, templates=TEMPLATES, least: float = 0.8) -> DataFrame:

@@ -312,6 +312,16 @@ def test_licences(spark, docs, empty):
     assert licences.licence_notices(empty).count() == 0
 
 
+def test_licences_among_other_words():
+    scan = lambda text: [(name, first, last) for name, _, _, first, last in licences.LicenceScanner().scan(text)]
+    assert scan("(c) 2024 Jane Doe. Licensed under CC BY 4.0.") == [("CC-BY-4.0", 0, 0)]
+    assert scan("One\n\nA long paragraph about mills and rivers, released under\nthe MIT License. More words follow it here.") == [("MIT", 2, 3)]
+    assert scan("Text. Licensed under CC BY-SA 4.0. All rights reserved. More") == [("CC-BY-SA-4.0", 0, 0), ("all-rights-reserved", 0, 0)]
+    assert scan("The photo is licensed under CC BY-SA 3.0 and the map under CC BY-NC-ND 4.0 by their makers") == []
+    for name, _, text in licences.TEMPLATES:
+        assert [found[0] for found in scan("Some words before it. " + text + " And some after it.")] == [name]
+
+
 def test_size_bounds_prune_no_match():
     scanner, pick = licences.LicenceScanner(), random.Random(4)
     for _, _, text in licences.TEMPLATES:
