@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 LANES = 32
 
 
-def exact_duplicates(docs: DataFrame, lanes: int = LANES) -> DataFrame:
+def exact_duplicates(docs: DataFrame, lanes: int = LANES, number: str | None = None) -> DataFrame:
     """One row for each document: doc_id, keep_id, group_size, kept, text_sha256.
 
     ``docs`` needs doc_id and text; other columns are ignored. A null text counts as
@@ -24,27 +24,34 @@ def exact_duplicates(docs: DataFrame, lanes: int = LANES) -> DataFrame:
     characters before white space was deleted stays, then the smallest doc_id; a row
     without doc_id stays only if its whole group has none. Rows that repeat a doc_id
     and text count each in group_size and share one verdict. No rows: no result rows.
+
+    With ``number``, a column that is unique in each row, exactly one row of a group is
+    kept, whatever its doc_id, and the result has that column too.
     """
+    own = [number] if number else []
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", text.alias("text")).select(
+    rows = docs.select("doc_id", *own, text.alias("text")).select(
         "doc_id",
+        *own,
         F.length("text").alias("chars"),
         F.regexp_replace("text", r"[\x20\x09-\x0D]+", "").alias("content"),
     )
     digest = F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256")
-    best = F.struct(F.isnull("doc_id").alias("nameless"), (-F.col("chars")).alias("chars"), "doc_id")
+    best = F.struct(F.isnull("doc_id").alias("nameless"), (-F.col("chars")).alias("chars"), "doc_id", *own)
     groups = (
         rows.select(digest, "content", best.alias("best"), (F.spark_partition_id() % lanes).alias("lane"))
         .groupBy("text_sha256", "content", "lane")
         .agg(F.min("best").alias("best"), F.count("*").alias("size"))
         .groupBy("text_sha256", "content")
         .agg(F.min("best").alias("best"), F.sum("size").alias("group_size"))
-        .select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size")
+        .select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size", *(F.col(f"best.{c}").alias("keep_number") for c in own))
     )
-    return rows.select("doc_id", digest).join(groups, "text_sha256").select(
+    kept = F.col(number) == F.col("keep_number") if number else F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return rows.select("doc_id", *own, digest).join(groups, "text_sha256").select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        kept.alias("kept"),
         "text_sha256",
+        *own,
     )

@@ -52,15 +52,16 @@ def fingerprint(text: str, words: int) -> int:
     return int(np.packbits(2 * ones > count).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and fingerprint of each document."""
+def fingerprints(docs: DataFrame, words: int, number: str | None = None) -> DataFrame:
+    """doc_id and fingerprint of each document, and its ``number`` if that column is given."""
+    own = [number] if number else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_batches(batch, "text"):
-                yield pa.record_batch([part.column("doc_id"), pa.array([fingerprint(t, words) for t in texts], pa.int64())], names=["doc_id", "fingerprint"])
+                yield pa.record_batch([part.column("doc_id"), pa.array([fingerprint(t, words) for t in texts], pa.int64()), *map(part.column, own)], names=["doc_id", "fingerprint", *own])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *own).mapInArrow(run, ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *own)))
 
 
 def unary_counts(bits: Column) -> Column:
@@ -109,3 +110,19 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4) -> Data
     components = connected_components(fingerprint_links(nodes.where("id is not null"), most_bits))
     named = nodes.join(components, nodes["id"] == components["node"], "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
     return marked.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_copies(docs: DataFrame, number: str, words: int = 4, most_bits: int = 4) -> DataFrame:
+    """The ``number`` of every row but one of each group that links form.
+
+    ``number`` is a column of whole numbers that is unique in each row. The row with the
+    smallest doc_id stays, then the one with the smallest number; rows without doc_id come
+    last. Rows that share a doc_id link only by their fingerprints.
+    """
+    marked = written_once(fingerprints(docs, words, number), "simhash")
+    best = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", number)
+    nodes = written_once(marked.groupBy("fingerprint").agg(F.min(best).alias("best")), "simhash")
+    components = connected_components(fingerprint_links(nodes.select(F.col("fingerprint").alias("id"), "fingerprint"), most_bits))
+    grouped = written_once(nodes.join(components, nodes["fingerprint"] == components["node"], "left").select(F.coalesce("component", "fingerprint").alias("component"), "best"), "simhash")
+    stays = grouped.groupBy("component").agg(F.min("best").alias("best")).select(F.col(f"best.{number}").alias(number))
+    return marked.select(number).join(stays, number, "left_anti")
