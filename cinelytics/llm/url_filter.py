@@ -1,7 +1,7 @@
 """URL filter: listed rules first, then templates of paths learnt per host.
 
-Each host's paths form a tree of templates. A path segment stays literal where many
-of the host's pages share it and becomes ``*`` otherwise (ids, dates, titles).
+Each host's paths form a tree of templates. A path segment stays literal where enough
+pages under the same parent share it and becomes ``*`` otherwise (ids, dates, titles).
 Sibling branches whose share of blocked pages doesn't differ significantly from the
 other branches' are merged. A template is rejected when the smoothed share of
 blocked pages among its judged pages is high.
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.sources.stages import written_once
+
 #: (verdict, host and path prefix). A rule fits its host and all subdomains.
 RULES = (
     ("allow", "org/"),
@@ -45,27 +47,29 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-def path_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.02) -> DataFrame:
+def path_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """Add ``template`` to rows of host and path: variable segments become ``*``.
 
-    A segment is literal if ``least_pages`` of the host's pages and ``least_share`` of
-    them have it at the same depth, so a host has at most 1 / least_share literals a depth.
+    The tree is built from the root, a level at a time: a segment is literal if
+    ``least_pages`` pages have it below the same template, however large the host is.
+    Levels that no host reaches with so many pages are variable.
     """
-    segments = F.split(F.col("path"), "/")
-    counts = pages.select("host", F.posexplode(segments).alias("depth", "segment")).groupBy("host", "depth", "segment").agg(F.count("*").alias("n"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    literals = (
-        counts.where(F.col("n") >= least_pages)
-        .join(sizes, "host")
-        .where(F.col("n") >= least_share * F.col("pages"))
-        .groupBy("host")
-        .agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("literals"))
-    )
-    template = F.transform(
-        segments,
-        lambda segment, depth: F.when(F.array_contains("literals", F.concat_ws("/", depth, segment)), segment).otherwise("*"),
-    )
-    return pages.join(literals, "host", "left").withColumn("template", F.array_join(template, "/")).drop("literals")
+    size = F.size(F.split("path", "/"))
+    deeper = F.sum("n").over(Window.partitionBy("host").orderBy(F.desc("size")))
+    sizes = pages.groupBy("host", size.alias("size")).agg(F.count("*").alias("n")).withColumn("deeper", deeper)
+    levels = sizes.where(F.col("deeper") >= least_pages).agg(F.max("size")).first()[0] or 1
+    rows = pages.withColumn("template", F.lit(""))
+    for level in range(1, levels):
+        rows = rows.withColumn("segment", F.get(F.split("path", "/"), F.lit(level)))
+        counts = rows.where("segment is not null").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
+        literals = written_once(counts.where(F.col("n") >= least_pages).select("host", "template", "segment", F.lit(True).alias("literal")), "url_segments")
+        own = F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise("*"))
+        rows = (
+            rows.join(literals, ["host", "template", "segment"], "left")
+            .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(own))
+            .drop("segment", "literal")
+        )
+    return rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.greatest(size - levels, F.lit(0)))))
 
 
 def template_verdicts(templates: DataFrame, least_z: float = 1.96, prior_pages: float = 4.0, reject_from: float = 0.8) -> DataFrame:
