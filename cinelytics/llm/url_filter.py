@@ -4,7 +4,8 @@ Each host's paths form a tree of templates. A path segment stays literal where e
 pages under the same parent share it and becomes ``*`` otherwise (ids, dates, titles).
 Sibling branches whose share of blocked pages doesn't differ significantly from the
 other branches' are merged. A template is rejected when the smoothed share of
-blocked pages among its judged pages is high.
+blocked pages among its judged pages is high. One without judged pages is rejected only
+where most pages of its host are judged, and nearly all of those are blocked.
 """
 
 from __future__ import annotations
@@ -75,10 +76,11 @@ def path_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
 def template_verdicts(templates: DataFrame, least_z: float = 1.96, prior_pages: float = 4.0, reject_from: float = 0.8) -> DataFrame:
     """Verdict for each host and template from the pages that are already judged.
 
-    ``templates`` has host, template, judged and blocked (counts). A branch that differs
+    ``templates`` has host, template, pages, judged and blocked (counts). A branch that differs
     from its siblings by fewer than ``least_z`` standard errors takes the counts of all
     such siblings. The share is smoothed by ``prior_pages`` pages with the host's own
-    share, which in turn is smoothed by the share over all hosts.
+    share, which in turn is smoothed by the share over all hosts. A template without judged
+    pages is blocked only if more than half of the host's pages are judged.
     """
     host = Window.partitionBy("host")
     siblings = Window.partitionBy("host", "parent")
@@ -93,13 +95,14 @@ def template_verdicts(templates: DataFrame, least_z: float = 1.96, prior_pages:
         templates.withColumn("parent", F.regexp_replace("template", "[^/]*$", ""))
         .withColumn("similar", (F.col("judged") == 0) | (others == 0) | (gap <= least_z * error))
         .withColumn("host_judged", F.sum("judged").over(host))
+        .withColumn("known", (F.col("judged") > 0) | (2 * F.col("host_judged") > F.sum("pages").over(host)))
         .withColumn("host_blocked", F.sum("blocked").over(host))
         .withColumn("branch_judged", F.when(F.col("similar"), F.sum("judged").over(merged)).otherwise(F.col("judged")))
         .withColumn("branch_blocked", F.when(F.col("similar"), F.sum("blocked").over(merged)).otherwise(F.col("blocked")))
         .withColumn("one", F.lit(1))
         .join(F.broadcast(overall), "one")
         .withColumn("purity", smooth(F.col("branch_blocked"), F.col("branch_judged"), smooth(F.col("host_blocked"), F.col("host_judged"), F.col("overall"))))
-        .select("host", "template", "purity", F.when(F.col("purity") >= reject_from, "block").otherwise("allow").alias("learnt"))
+        .select("host", "template", "purity", F.when(F.col("known") & (F.col("purity") >= reject_from), "block").otherwise("allow").alias("learnt"))
     )
 
 
@@ -114,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     judged = judged.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     rows = path_templates(judged)
     counts = rows.groupBy("host", "template").agg(
-        F.count("found").alias("judged"), F.count_if(F.col("found.verdict") == "block").alias("blocked")
+        F.count("*").alias("pages"), F.count("found").alias("judged"), F.count_if(F.col("found.verdict") == "block").alias("blocked")
     )
     return rows.join(template_verdicts(counts), ["host", "template"]).select(
         "page_id",

@@ -161,7 +161,7 @@ def test_templates_learn_from_judged_pages(spark):
 
 
 def test_sections_of_large_hosts_are_judged_on_their_own(spark):
-    sections = {"a.com": {"en": 870, "fr": 100, "de": 15, "it": 15}}
+    sections = {"a.com": {"en": 870, "fr": 100, "de": 15, "it": 15}, "b.com": {"en": 900, "de": 100}}
     urls = [f"http://{host}/{name}/{i}/x/" for host, parts in sections.items() for name, n in parts.items() for i in range(n)]
     found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
     assert {(r.path.split("/")[1], r.template, r.verdict) for r in found} == {(s, f"/{s}/*/x/", "block" if s == "de" else "allow") for s in ("en", "fr", "de", "it")}
