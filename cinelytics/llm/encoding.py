@@ -3,7 +3,8 @@
 Byte-level BPE vocabularies first cut a text into short pieces by a pattern and
 merge bytes only inside a piece. A single space between two visible characters
 always starts a new piece, so a text may be cut there, its words encoded on
-their own, and the ids joined. Words repeat, so most are found in a cache.
+their own, and the ids joined. Words repeat, so most are found in a cache. A word
+enters it when it is seen again, since about half of all distinct words never are.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters of distinct words that a worker keeps encoded; beyond it the cache starts anew.
-CACHE_CHARS = 12_000_000
+CACHE_CHARS = 7_000_000
+
+#: Places of a table that marks the words seen so far by their hashes.
+SEEN_PLACES = 1 << 22
 
 #: Characters of text that are cut into words at a time.
 SLICE_CHARS = 1_000_000
@@ -27,6 +31,9 @@ JOINED_WORDS = 12
 _RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
+#: Words that may be joined by line breaks: no line break inside, visible characters at both ends.
+JOINABLE = re.compile(r" ?\S(?:[^\n]*\S)?")
+
 
 def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[list[str]]:
     """Consecutive texts in groups of about ``limit`` characters."""
@@ -67,6 +74,7 @@ class WordEncoder:
         self.encode_words = encode_words
         self.known: dict[str, bytes] = {}
         self.chars = 0
+        self.seen = np.zeros(SEEN_PLACES, bool)
 
     @staticmethod
     def _words(text: str) -> list[str]:
@@ -77,6 +85,13 @@ class WordEncoder:
             return [first, *(word[1:] for word in rest)]
         return text.replace("\n", " \n").split(" ")
 
+    def _keep_repeated(self, words: list[str], ids: dict[str, bytes]) -> None:
+        places = np.fromiter(map(hash, words), np.int64, len(words)) % SEEN_PLACES
+        repeated = [words[i] for i in np.flatnonzero(self.seen[places]).tolist()]
+        self.seen[places] = True
+        self.known.update((word, ids[word]) for word in repeated)
+        self.chars += sum(map(len, repeated))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out = []
         for group in slices(texts):
@@ -84,11 +99,11 @@ class WordEncoder:
             if self.chars > CACHE_CHARS:
                 self.known, self.chars = {}, 0
             new = list(set().union(*(words[1:] for words in cut)).difference(self.known))
-            self.known.update(zip(new, self.encode_words([w if w[:1] == "\n" else " " + w for w in new])))
-            self.chars += sum(map(len, new))
+            fresh = dict(zip(new, self.encode_words([w if w[:1] == "\n" else " " + w for w in new])))
             heads = self.encode_words([words[0] for words in cut])
-            known = self.known.__getitem__
-            out += [head + b"".join(map(known, words[1:])) for head, words in zip(heads, cut)]
+            known = self.known.get
+            out += [head + b"".join([known(word) or fresh[word] for word in words[1:]]) for head, words in zip(heads, cut)]
+            self._keep_repeated(new, fresh)
         return out
 
 
@@ -116,13 +131,16 @@ def library_encoder(content: str) -> WordEncoder:
         line_break = tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
         def encode_words(words: list[str]) -> list[bytes]:
-            # Short lists joined by line breaks, which are ids of their own between visible characters.
-            plain = [word for word in words if word and not word[-1].isspace() and "\n" not in word]
+            # Short lists joined by line breaks. A line break is an id of its own where a visible character is
+            # before it, and a visible one or a space and a visible one after it.
+            plain = [word for word in words if JOINABLE.fullmatch(word)]
             groups = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
             done: dict[str, bytes] = {}
             for group, encoding in zip(groups, tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False)):
                 ids = np.array(encoding.ids, "<u4")
                 ends = [*np.flatnonzero(ids == line_break).tolist(), len(ids)]
+                if len(ends) != len(group):
+                    continue
                 raw, start = ids.tobytes(), 0
                 for word, end in zip(group, ends):
                     done[word] = raw[4 * start : 4 * end]

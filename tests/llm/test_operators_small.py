@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cinelytics.llm import byte_bpe, exact_dedup, jobs, licences, packing, quality_classifier, repetition, simhash, suffix_dedup, suffix_order, token_shards, url_filter
+from cinelytics.llm.encoding import library_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE = "the quick brown fox jumps over the lazy dog near the old mill by the river, twice a day. "
@@ -70,6 +71,23 @@ def checksum(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_word_encoder_equals_the_library():
+    """Made-up texts with many kinds of white space, in batches that share one cache."""
+    from tokenizers import Tokenizer
+
+    content = token_shards.tokenizer_file()
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    pick = random.Random(5)
+    gaps = [" ", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\u00a0", "\u180e", "\u200b", "\u3000", "\ufeff"]
+    parts = ["Mill", "river", "\u00e9", "\u65e5\u672c", "'s", "12", "...", "a", "<|endoftext|>", "\u0301", "x "]
+    batches = [["River one", "\u00a0 Mill two", "Boat three", "Stone four"]]
+    batches += [["".join(pick.choice(gaps if pick.random() < 0.4 else parts) for _ in range(pick.randint(0, 9))) for _ in range(15)] for _ in range(800)]
+    for texts in batches:
+        for text, raw in zip(texts, library_encoder(content).encode(texts)):
+            assert np.frombuffer(raw, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_exact_duplicates(docs, rows, empty):
     found = by_id(exact_dedup.exact_duplicates(docs, lanes=2))
     groups = defaultdict(list)
