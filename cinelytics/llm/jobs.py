@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import byte_bpe, exact_dedup, licences, packing, quality_classifier, repetition, simhash, suffix_dedup, token_shards, url_filter
+from cinelytics.llm import byte_bpe, exact_dedup, licences, packing, paragraph_sketch, quality_classifier, repetition, simhash, suffix_dedup, token_shards, url_filter
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped with their near copies by SimHash."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with paragraph fingerprints, and how like they are to an edited version and to the next document."""
+    return paragraph_sketch.compare_with_edits(read_table(spark, data_dir, "documents"))
