@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import byte_bpe, exact_dedup, licences, packing, paragraph_sketch, quality_classifier, repetition, simhash, suffix_dedup, token_shards, url_filter
+from cinelytics.llm import byte_bpe, exact_dedup, licences, packing, paragraph_sketch, quality_classifier, repetition, simhash, source_divergence, suffix_dedup, token_shards, url_filter, vector_codes
+from cinelytics.llm.small_tables import attach
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +69,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with paragraph fingerprints, and how like they are to an edited version and to the next document."""
     return paragraph_sketch.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as codes of 16 bytes, with their errors, those of their labels and a digest of the codebooks."""
+    codes, books = vector_codes.learn_codes(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return attach(codes, by_label, ["label"]).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
