@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.hashing import md5_mod
 from cinelytics.operators import films, ml, sampling
+from cinelytics.operators import tree_attribution as shapley
 from cinelytics.operators.quantiles import column_quantiles
 from cinelytics.operators.stats import first_row
 from cinelytics.session import scratch_path
-from cinelytics.sources.stages import StageStore, folder_version
+from cinelytics.sources.stages import StageStore, folder_version, written_once
 from cinelytics.sources import read_table, write_table
 
 SCALE_COLUMNS = ["budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
@@ -37,6 +38,8 @@ LINEAR_FEATURES = ["budget", "runtime", "popularity", "vote_average", "vote_coun
 KMEANS_COLUMNS = ["budget", "revenue", "runtime", "popularity", "vote_average"]
 LEAKAGE = {"revenue", "profit", "return_on_investment", "roi", "estimated_tickets"}
 
+TREE_MODELS = ["random_forest", "gradient_boosting"]
+
 # Relative weights of each model when fusing by priority.
 PRIORITY_WEIGHTS = {"gradient_boosting": 1.5, "random_forest": 1.0, "ridge": 0.5, "linear": 0.5}
 
@@ -272,6 +275,34 @@ def feature_importance(spark: SparkSession, data_dir: str, model_name: str = "ra
                                  "model string, rank int, feature string, importance double")
 
 
+def tree_attribution(spark: SparkSession, data_dir: str, model_name: str | None = None, model_root: str | None = None,
+                     output_root: str | None = None) -> DataFrame:
+    """What each feature adds to a tree model's predicted revenue, for every test film, in dollars.
+
+    ``model_name`` is random_forest or gradient_boosting (default: the one with the higher
+    test r2). Films are compared with the model's expectation over its training films. Also
+    writes ``global_ranking``: the features by their mean absolute contribution.
+    """
+    root = model_root or _root(spark, data_dir, "models")
+    if model_name is None:
+        ranking = _comparison(spark, data_dir, root).filter(F.col("model").isin(*TREE_MODELS))
+        model_name = ranking.orderBy(F.desc_nulls_last("r2"), "model").first()["model"]
+    if model_name not in TREE_MODELS:
+        raise ValueError(f"{model_name!r} has no trees; choose {' or '.join(TREE_MODELS)}")
+    model = load_model(spark, data_dir, model_name, root)
+    prepared = model.transform(_split(spark, data_dir)).select("id", "split", vector_to_array("features").alias("features"),
+                                                               F.col("prediction").alias("predicted"))
+    trees = shapley.saved_trees(spark, os.path.join(root, model_name), model.stages[-1])
+    paths = shapley.leaf_paths(trees, shapley.rows_in_nodes(prepared.filter("split = 'train'"), trees))
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    explained = shapley.contributions(prepared.filter("split = 'test'"), paths, ml.MODEL_FEATURES, partitions)
+    explained = written_once(explained.withColumnRenamed("predicted", "predicted_revenue"), "tree_attribution")
+    strength = explained.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    write_table(strength.orderBy(F.desc("mean_abs_contribution"), "feature").coalesce(1),
+                os.path.join(output_root or _root(spark, data_dir, "reports/tree_attribution"), "global_ranking"))
+    return explained
+
+
 # ---------------------------------------------------------------- tuning
 
 

@@ -99,6 +99,24 @@ def test_linear_attribution_adds_up(spark, folder):
     assert all(abs(r.s) <= 1e-6 * max(r.m, 1) * 1000 for r in parts.collect())
 
 
+@pytest.mark.parametrize("name", models.TREE_MODELS)
+def test_tree_attribution_adds_up_to_the_prediction(spark, folder, root, tmp_path, name):
+    found = models.tree_attribution(spark, folder, name, root, str(tmp_path)).toPandas()
+    scores = {r.id: r.predicted_revenue for r in models.actual_vs_predicted(spark, folder, name, root).collect()}
+    assert found.base_value.nunique() == 1 and len(found) == len(scores) * len(ml.MODEL_FEATURES)
+    for film, own in found.groupby("id"):
+        assert own.base_value.iloc[0] + own.contribution.sum() == pytest.approx(scores[film]) == own.predicted_revenue.iloc[0]
+    ranking = spark.read.parquet(f"{tmp_path}/global_ranking").collect()
+    strength = found.contribution.abs().groupby(found.feature).mean()
+    assert [r.mean_abs_contribution for r in ranking] == pytest.approx(sorted(strength, reverse=True))
+    assert all(r.mean_abs_contribution == pytest.approx(strength[r.feature]) for r in ranking)
+
+
+def test_linear_models_have_no_tree_attribution(spark, folder, root):
+    with pytest.raises(ValueError):
+        models.tree_attribution(spark, folder, "ridge", root)
+
+
 def test_rating_stream_goes_on_after_a_stop(spark, folder, tmp_path):
     table = spark.read.parquet(os.path.join(folder, "ratings.parquet"))
     target = str(tmp_path / "in" / "ratings.parquet")
