@@ -21,4 +21,5 @@ def text_to_long(text: Column, strip: str = "[$,]") -> Column:
 
 
 def text_to_double(text: Column) -> Column:
-    return text.try_cast("double")
+    """Plain decimal text such as '7.1' as a number; words like 'NaN' and anything else -> null."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"), text.try_cast("double"))

@@ -72,6 +72,10 @@ def roi(rev: str = "revenue", bud: str = "budget") -> str:
     return f"(CASE WHEN {bud} > 0 THEN ({rev} - {bud}) / {bud}::DOUBLE WHEN {bud} IS NOT NULL THEN 0.0 END)"
 
 
+def plain_number(c: str) -> str:
+    return f"(CASE WHEN regexp_matches({c}, '^\\s*[+-]?[0-9.]*[0-9][0-9.]*\\s*$') THEN TRY_CAST({c} AS DOUBLE) END)"
+
+
 def title_key(c: str) -> str:
     return f"lower(trim(regexp_replace({c}, '\\s*\\([0-9]{{4}}\\)\\s*$', '')))"
 

@@ -32,7 +32,7 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +41,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def folder_version(spark: SparkSession, folder: str) -> str:
     """A name for a folder's content: its path and its files' names, sizes and change times."""
-    fs, jpath = _hadoop_path(spark, folder)
+    fs, jpath = hadoop_path(spark, folder)
     files, found = fs.listFiles(jpath, True), []
     while files.hasNext():
         status = files.next()
@@ -60,7 +60,7 @@ class StageStore:
         return os.path.join(self.root, name)
 
     def is_complete(self, name: str) -> bool:
-        fs, jpath = _hadoop_path(self.spark, os.path.join(self.path(name), "_SUCCESS"))
+        fs, jpath = hadoop_path(self.spark, os.path.join(self.path(name), "_SUCCESS"))
         return bool(fs.exists(jpath))
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
