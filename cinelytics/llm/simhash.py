@@ -7,7 +7,8 @@ is again 64 bits, and the Manhattan distance is the number of different bits.
 
 If two points are at most five apart, one half of their coordinates is at most two
 apart, so there is a grid cell within one step of both halves. Fingerprints meet in
-such cells, and the join keeps those close as points and then close in their bits.
+such cells, where those close as points are compared in their bits. A group of near copies
+would have a link for each of its pairs, so each cell gives only as many as connect it.
 """
 
 from __future__ import annotations
@@ -88,13 +89,67 @@ def fingerprint_links(nodes: DataFrame, most_bits: int) -> DataFrame:
     """Pairs (a, b) of ids in ``nodes`` (id, fingerprint; distinct ones) that differ in at most ``most_bits`` bits."""
     if most_bits > MOST_BITS:
         raise ValueError(f"the grid finds links of at most {MOST_BITS} bits")
-    points = nodes.withColumn("point", unary_counts(F.col("fingerprint")))
-    cells = points.select("id", "fingerprint", F.explode(grid_cells(F.col("point"))).alias("cell"))
-    left, right = cells.alias("l"), cells.alias("r")
-    differ = lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= most_bits
-    x, y = F.col("l.fingerprint"), F.col("r.fingerprint")
-    near = (F.col("l.cell") == F.col("r.cell")) & (x < y) & differ(unary_counts(x), unary_counts(y)) & differ(x, y)
-    return left.join(right, near).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    cells = nodes.select(F.explode(grid_cells(unary_counts(F.col("fingerprint")))).alias("cell"), "id", "fingerprint")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, ids, prints in whole_cells(batches):
+            yield pa.record_batch([pa.array(part) for part in spanning_links(cell, ids, prints, most_bits)], names=["a", "b"])
+
+    # One order of all rows, so that lost tasks find the same links again.
+    return cells.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(links, "a long, b long").distinct()
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches in order of their first column, cut so that no value of it is in two of them."""
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        rows = [np.asarray(column) for column in batch.columns]
+        if not len(rows[0]):
+            continue
+        cut = int(np.searchsorted(rows[0], rows[0][-1]))
+        if cut or (held and held[0][0][-1] != rows[0][-1]):
+            held.append([column[:cut] for column in rows])
+            yield tuple(map(np.concatenate, zip(*held)))
+            held = []
+        held.append([column[cut:] for column in rows])
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def spanning_links(cell: np.ndarray, ids: np.ndarray, prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of ids that connect all fingerprints of a cell that links connect, without closing a ring.
+
+    Rows are in order of ``cell``. In each round, all cells compare one fingerprint with those
+    that aren't reached yet: a reached one, if there is any left, else the first.
+    """
+    prints = prints.view(np.uint64)
+    points = set_counts(prints)
+    reached, found = np.zeros(len(cell), bool), []
+    while True:
+        # Cells whose fingerprints are all reached are done.
+        first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]][: len(cell)])
+        sizes = np.diff(np.r_[first, len(cell)])
+        waiting = np.add.reduceat(~reached, first, dtype=np.int64) if len(first) else sizes
+        stays = np.repeat((sizes > 1) & (waiting > 0), sizes)
+        cell, ids, prints, points, reached = (part[stays] for part in (cell, ids, prints, points, reached))
+        if not len(cell):
+            return tuple(np.concatenate(side) if found else np.zeros(0, np.int64) for side in (zip(*found) if found else [(), ()]))
+        order = np.lexsort((~reached, cell))
+        cell, ids, prints, points, reached = (part[order] for part in (cell, ids, prints, points, reached))
+        new = np.r_[True, cell[1:] != cell[:-1]]
+        first = np.flatnonzero(new)
+        pivot = np.repeat(first, np.diff(np.r_[first, len(cell)]))
+        near = ~reached & ~new & (np.bitwise_count(points ^ points[pivot]) <= most_bits)
+        near[near] = np.bitwise_count(prints[near] ^ prints[pivot[near]]) <= most_bits
+        found.append((ids[pivot[near]], ids[near]))
+        reached = (reached | near)[~new]
+        cell, ids, prints, points = (part[~new] for part in (cell, ids, prints, points))
+
+
+def set_counts(prints: np.ndarray) -> np.ndarray:
+    """``unary_counts`` of an array."""
+    one = np.uint64(1)
+    return ((prints | (prints >> one)) & np.uint64(LOW_BITS)) | (prints & (prints << one) & np.uint64(HIGH_BITS + (1 << 64)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4) -> DataFrame:

@@ -318,15 +318,38 @@ def test_near_duplicates(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_fingerprint_links_are_complete(spark):
+def groups(links: set[tuple], count: int) -> list[int]:
+    """The smallest number that links reach, for each number."""
+    least = list(range(count))
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if least[a] != least[b]:
+                least[a] = least[b] = min(least[a], least[b])
+                changed = True
+    return least
+
+
+def test_fingerprint_links_connect_all_that_are_close(spark):
     pick = random.Random(9)
-    base = [pick.getrandbits(64) for _ in range(40)] + [0, (1 << 64) - 1]
-    values = {b ^ sum(1 << k for k in pick.sample(range(64), pick.randint(0, 6))) for b in base for _ in range(12)}
+    flipped = lambda b, n: b ^ sum(1 << k for k in pick.sample(range(64), n))
+    values = {flipped(b, pick.randint(0, 6)) for b in [pick.getrandbits(64) for _ in range(40)] + [0, (1 << 64) - 1] for _ in range(12)}
+    # A chain, and a group of near copies in which nearly all pairs are close.
+    chain = [pick.getrandbits(64)]
+    for _ in range(40):
+        chain.append(flipped(chain[-1], 3))
+    hot = pick.getrandbits(64)
+    values |= {*chain, *(flipped(hot, pick.randint(0, 2)) for _ in range(600))}
     signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
-    nodes = spark.createDataFrame(list(enumerate(signed)), "id long, fingerprint long")
+    pick.shuffle(signed)
+    nodes = spark.createDataFrame(list(enumerate(signed)), "id long, fingerprint long").repartition(5)
+    apart = np.bitwise_count(np.array(signed)[:, None].view(np.uint64) ^ np.array(signed).view(np.uint64))
     for most in (0, 3, 5):
-        wanted = {(i, j) for i, x in enumerate(signed) for j, y in enumerate(signed) if i < j and ((x ^ y) & (1 << 64) - 1).bit_count() <= most}
-        assert {tuple(r) for r in simhash.fingerprint_links(nodes, most).collect()} == wanted
+        close = {(int(i), int(j)) for i, j in zip(*np.nonzero(apart <= most)) if i != j}
+        found = {tuple(r) for r in simhash.fingerprint_links(nodes, most).collect()}
+        assert found <= close and groups(found, len(signed)) == groups(close, len(signed))
+        assert len(found) < 20 * len(signed)
 
 
 def test_licences(spark, docs, empty):
