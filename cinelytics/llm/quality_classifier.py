@@ -132,6 +132,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, accept_from: float = 0.7,
 
 
 def keep_good_quality(docs: DataFrame, labels: DataFrame, accept_from: float = 0.7, most_rows: int = TRAINING_ROWS) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``accept_from`` or more, with all their columns."""
-    score = learn_quality(docs, labels, most_rows).score()
-    return text_statistics(docs.select(F.struct("*").alias("row"), "text")).where(score >= accept_from).select("row.*")
+    """The rows of ``docs`` whose text scores ``accept_from`` or more, with all their columns.
+
+    Where no rule could be learnt, as without labels or with good or bad ones only, all rows stay.
+    """
+    model = learn_quality(docs, labels, most_rows)
+    if not model.weights:
+        return docs
+    return text_statistics(docs.select(F.struct("*").alias("row"), "text")).where(model.score() >= accept_from).select("row.*")
