@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _D, _I, _B = T.LongType(), T.StringType(), T.DoubleType(), T.IntegerType(), T.BooleanType()
@@ -59,18 +60,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export (quoted, multi-line fields) with the declared schema."""
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
+    """Read comma-separated files with header lines as the raw table ``name``.
+
+    Fields in quotes may hold commas, line breaks and doubled quotes. Empty fields are null,
+    with or without quotes; other text comes exactly as it stands, white space included. Dates
+    stay text. ``path`` is a file or a folder of files. A file is read by one task, since only
+    reading from its start tells whether a line break is inside quotes, so large exports should
+    come as several files.
+    """
+    schema = RAW_SCHEMAS[name]
+    table = (
+        spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+        .option("maxCharsPerColumn", "-1")
         .csv(path)
     )
+    return table.withColumns({f.name: F.nullif(f.name, F.lit("")) for f in schema if isinstance(f.dataType, T.StringType)})
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "::",
                    encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read a header-less file with a multi-character separator, e.g. the '::' rating dumps."""
-    return spark.read.schema(schema).option("sep", sep).option("encoding", encoding).option("header", "false").csv(path)
+    """Read header-less lines with a separator of several characters, e.g. the '::' rating dumps.
+
+    Quotes have no special meaning, so every line is a row.
+    """
+    return spark.read.schema(schema).option("sep", sep).option("encoding", encoding).option("quote", "").csv(path)
