@@ -11,12 +11,17 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.session import fresh_path
 
 
+#: Folders that ``written_once`` made since ``written_alone`` began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
@@ -28,10 +33,30 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     used several times is computed once.
     """
     path = fresh_path(df.sparkSession, name)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``written_once`` for the result of ``build``, without the tables that ``build`` wrote by it on the way.
+
+    Those are removed once the result is complete, so a chain of steps over large tables holds
+    only the results of its steps.
+    """
+    mark = _made.set([])
+    try:
+        result = written_once(build(), name)
+        *others, _ = _made.get()
+    finally:
+        _made.reset(mark)
+    for path in others:
+        fs, jpath = hadoop_path(spark, path)
+        fs.delete(jpath, True)
+    return result
+
+
 def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

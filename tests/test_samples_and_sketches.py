@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import math
 
 from cinelytics.jobs import models, ratings, sampling
@@ -71,3 +73,20 @@ def test_bounded_date_and_year_filters_match_duckdb(spark, data_dir):
         f"SELECT DISTINCT id FROM movies WHERE year({d}) BETWEEN 2000 AND 2010").fetchall())
     got_years = sorted({r["id"] for r in catalogue.dashboard_filter(spark, data_dir, year_from=2000, year_to=2010).collect()})
     assert got_years == want_years
+
+
+def test_only_the_result_of_a_step_stays(spark):
+    """Made-up steps that write tables on the way."""
+    from cinelytics.sources.stages import written_alone, written_once
+
+    made = []
+
+    def step():
+        for n in (3, 4):
+            made.append(written_once(spark.range(n), "on_the_way"))
+        return made[0].union(made[1])
+
+    kept = written_once(spark.range(2), "before")
+    result = written_alone(spark, step, "result")
+    assert result.count() == 7 and kept.count() == 2
+    assert all(not os.path.exists(os.path.dirname(f.removeprefix("file:"))) for table in made for f in table.inputFiles())
