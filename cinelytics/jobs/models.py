@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.hashing import md5_mod
 from cinelytics.operators import films, ml, sampling
 from cinelytics.operators import tree_attribution as shapley
+from cinelytics.operators.product_sums import Standardised, product_sums
 from cinelytics.operators.quantiles import column_quantiles
 from cinelytics.operators.stats import first_row
 from cinelytics.session import scratch_path
@@ -193,6 +194,24 @@ def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFra
     return spark.createDataFrame(out, "model string, term string, coefficient double")
 
 
+def sparse_linear_fit(spark: SparkSession, data_dir: str, penalty: float = 1.0, share: float = 0.5) -> DataFrame:
+    """Coefficients of ordinary, ridge, lasso and elastic-net revenue models on standardised features.
+
+    Lasso and elastic net minimise half the mean squared error plus ``penalty`` times the sizes of
+    the coefficients; elastic net puts ``share`` on the sizes and half the rest on their squares.
+    All four come from one pass over the films.
+    """
+    sums = product_sums(_linear_rows(spark, data_dir).withColumn("all", F.lit(0)), LINEAR_FEATURES, "revenue", "all")
+    if not sums:
+        return spark.createDataFrame([], "model string, term string, coefficient double")
+    known = Standardised.of(sums[0])
+    fits = {"linear": known.ridge(), "ridge": known.ridge(penalty), "lasso": known.sparse(penalty),
+            "elastic_net": known.sparse(penalty * share, penalty * (1 - share) / 2)}
+    return spark.createDataFrame([(model, term, float(value)) for model, weights in fits.items()
+                                  for term, value in zip(["intercept", *LINEAR_FEATURES], [known.label_mean, *weights])],
+                                 "model string, term string, coefficient double")
+
+
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film and feature: b_i * (x_i - mean_i) for an ordinary least-squares revenue model."""
     rows = _linear_rows(spark, data_dir)
