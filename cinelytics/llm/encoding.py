@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters of distinct words that a worker keeps encoded; beyond it the cache starts anew.
-CACHE_CHARS = 7_000_000
+CACHE_CHARS = 10_000_000
 
 #: Places of a table that marks the words seen so far by their hashes.
 SEEN_PLACES = 1 << 22
