@@ -109,7 +109,7 @@ def distinct_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null values per column, constant columns, and unique vs repeated film ids."""
     m = read_table(spark, data_dir, "movies")
     cols = m.columns
-    one = m.agg(*[F.countDistinct(F.col(c)).alias(c) for c in cols])
+    one = quality.distinct_counts(m)
     ids = m.filter(F.col("id").isNotNull()).groupBy("id").count().agg(
         F.count_if(F.col("count") == 1).alias("unique_ids"), F.count_if(F.col("count") > 1).alias("repeated_ids"))
     both = with_single_row(one, ids)

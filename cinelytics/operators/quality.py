@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelytics.operators.stats import first_row, with_single_row
 
@@ -21,9 +22,36 @@ def null_counts(df: DataFrame) -> DataFrame:
         ])).alias("r")).select("r.column", "rows", "r.missing")
 
 
+def short_values(df: DataFrame) -> list[Column]:
+    """For each column, at most 32 bytes that are equal where the values are; null for null.
+
+    Long texts are replaced by 256-bit digests, so that counting them doesn't shuffle them.
+    """
+    def short(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = F.when(value.isNotNull(), F.to_json(F.struct(value)))
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            # Zero has two signs.
+            value = (value + F.lit(0.0)).cast("string")
+        raw = value.cast("string").cast("binary")
+        return F.when(F.length(raw) > 32, F.unhex(F.sha2(raw, 256))).otherwise(raw)
+
+    return [short(field) for field in df.schema]
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One-row frame with the number of distinct rows (nulls equal to nulls)."""
-    return df.groupBy(*df.columns).agg(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    short = df.select(*(value.alias(f"v{i}") for i, value in enumerate(short_values(df))))
+    return short.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+
+
+def distinct_counts(df: DataFrame, suffix: str = "") -> DataFrame:
+    """One-row frame with the number of distinct non-null values of each column."""
+    values = F.explode(F.array(*(F.struct(F.lit(i).alias("at"), value.alias("value")) for i, value in enumerate(short_values(df)))))
+    pairs = df.select(values.alias("own")).select("own.*").filter(F.col("value").isNotNull()).distinct()
+    counts = pairs.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(*(F.coalesce(F.max(F.when(F.col("at") == i, F.col("n"))), F.lit(0)).alias(f"{c}{suffix}") for i, c in enumerate(df.columns)))
 
 
 def score(value: Column) -> Column:
@@ -34,10 +62,8 @@ def quality_report(df: DataFrame) -> DataFrame:
     """Per-column missing/distinct counts and a '__table__' row with repeated rows and scores."""
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in cols:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__missing"), F.countDistinct(F.col(c)).alias(f"{c}__distinct")]
-    one = df.agg(*aggs)
-    table = with_single_row(one, distinct_rows(df))
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__missing") for c in cols]
+    table = with_single_row(with_single_row(df.agg(*aggs), distinct_counts(df, "__distinct")), distinct_rows(df))
     cells = F.col("__rows") * F.lit(len(cols))
     missing_all = sum((F.col(f"{c}__missing") for c in cols), F.lit(0))
     dup = F.col("__rows") - F.col("distinct_rows")
