@@ -1,6 +1,6 @@
-"""Hash-derived social proxies: actor influence, title sentiment and engagement.
+"""Social features of films and actors.
 
-The values are reproducible from names and titles alone: each is an MD5
+Those of ``social_features`` are reproducible from names and titles alone: each is an MD5
 digest of the UTF-8 text taken modulo a constant, computed inside Spark.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions import lists
 from cinelytics.functions.hashing import md5_mod
 from cinelytics.jobs import sqlparts as q
-from cinelytics.operators import films
+from cinelytics.operators import films, shared_membership
 from cinelytics.sources import read_table
 
 
@@ -44,3 +44,14 @@ SELECT id, CAST(coalesce(list_max(infl), 0) AS INTEGER) AS actor_influence_max,
   CAST(coalesce({q.md5_mod('title', 1000000)}, 0) AS BIGINT) AS engagement
 FROM f
 """
+
+
+def actor_network_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every actor's number of films and influence in the network of films that actors share.
+
+    A name counts once per film; influences are positive and sum to 1.
+    """
+    credits = films.distinct_credits(read_table(spark, data_dir, "credits"))
+    casts = credits.select(F.col("id").alias("team"), F.explode(F.array_distinct(lists.cast_names(F.col("cast")))).alias("member"))
+    found = shared_membership.influence(casts)
+    return found.select(F.col("member").alias("actor"), F.col("groups").alias("films"), "influence")
