@@ -56,11 +56,6 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def dice(a: Counter, b: Counter) -> float:
-    """Twice the shared bigrams over all bigrams of both."""
-    return 2 * (a & b).total() / max(a.total() + b.total(), 1)
-
-
 class LicenceScanner:
     """Finds the wordings of ``templates`` with a coefficient of at least ``least``."""
 
@@ -73,15 +68,11 @@ class LicenceScanner:
         self.ratio = least / (2 - least)
         self.largest = max(bigrams.total() for *_, bigrams in self.templates) / self.ratio
 
-    def best(self, words: list[str]) -> tuple[float, str, str]:
-        """(coefficient, licence, kind) of the closest template of a fitting size."""
-        size, own = len(words) - 1, None
-        best = (0.0, "", "")
-        for name, kind, bigrams in self.templates:
-            if self.ratio * size <= bigrams.total() <= size / self.ratio:
-                own = own or Counter(zip(words, words[1:]))
-                best = max(best, (dice(own, bigrams), name, kind))
-        return best
+    def likeness(self, template: int, shared: int, size: int) -> tuple[float, str, str]:
+        """(coefficient, licence, kind) for so many shared bigrams in a window of ``size``; 0 where sizes don't fit."""
+        name, kind, bigrams = self.templates[template]
+        fits = self.ratio * size <= bigrams.total() <= size / self.ratio
+        return (2 * shared / (size + bigrams.total()) if fits else 0.0, name, kind)
 
     def blocks(self, lines: list[list[str]]) -> Iterator[list[tuple[int, list[str]]]]:
         """Runs of consecutive lines, numbered, that each hold a known bigram; blank lines may lie between."""
@@ -101,12 +92,17 @@ class LicenceScanner:
         """(coefficient, first word, end, licence, kind) of whole lines that fit a template."""
         for block in self.blocks(lines):
             for i in range(len(block)):
-                words: list[str] = []
-                for number, more in block[i:]:
-                    words = words + more
-                    if len(words) - 1 > self.largest:
+                size, last, seen, shared = -1, [], Counter(), Counter()
+                for number, words in map(block.__getitem__, range(i, len(block))):
+                    size += len(words)
+                    if size > self.largest:
                         break
-                    score, name, kind = self.best(words)
+                    joined = last + words
+                    for pair in zip(joined, joined[1:]):
+                        seen[pair] += 1
+                        shared.update(t for t in self.owners.get(pair, ()) if seen[pair] <= self.templates[t][2][pair])
+                    last = words[-1:]
+                    score, name, kind = max((self.likeness(t, n, size) for t, n in shared.items()), default=(0.0, "", ""))
                     if score >= self.least:
                         yield score, begins[block[i][0]], begins[number + 1], name, kind
 
@@ -124,7 +120,7 @@ class LicenceScanner:
                 if last - first >= size / self.ratio:
                     continue
                 left, shared = dict(bigrams), 0
-                for at in places[i:]:
+                for at in map(places.__getitem__, range(i, len(places))):
                     if at - first >= size / self.ratio:
                         break
                     if left[pairs[at]]:

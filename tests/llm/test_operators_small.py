@@ -360,6 +360,11 @@ def test_licences(spark, docs, empty):
     assert licences.licence_notices(empty).count() == 0
 
 
+def test_licences_in_very_long_texts():
+    found = licences.LicenceScanner().scan("All rights reserved. " * 50_000 + "\n" + "the license of the\n" * 50_000)
+    assert [(name, first, last) for name, _, _, first, last in found] == [("all-rights-reserved", 0, 0)] * 50_000
+
+
 def test_licences_among_other_words():
     scan = lambda text: [(name, first, last) for name, _, _, first, last in licences.LicenceScanner().scan(text)]
     assert scan("(c) 2024 Jane Doe. Licensed under CC BY 4.0.") == [("CC-BY-4.0", 0, 0)]
@@ -376,9 +381,9 @@ def test_size_bounds_prune_no_match():
         for _ in range(20):
             words = [w for w in licences.words_of(text) if pick.random() > 0.05] * pick.choice([1, 1, 2])
             own = Counter(zip(words, words[1:]))
-            plain = max(licences.dice(own, bigrams) for *_, bigrams in scanner.templates)
+            plain = max(2 * (own & bigrams).total() / (own.total() + bigrams.total()) for *_, bigrams in scanner.templates)
             if plain >= scanner.least:
-                assert scanner.best(words)[0] == plain
+                assert max(scanner.likeness(t, (own & bigrams).total(), own.total())[0] for t, (*_, bigrams) in enumerate(scanner.templates)) == plain
 
 
 def test_quality_scores_on_held_out_rows(spark):
