@@ -203,3 +203,43 @@ def encode_and_decode(docs: DataFrame, ranks_file: str | None = None) -> DataFra
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def ranks_content(ranks_file: str | None) -> bytes:
+    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def encode(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """(doc_id, ids) with the token ids of every document of ``docs`` (doc_id, text).
+
+    A null or empty text has an empty list; repeated rows each have a result row; other columns are ignored.
+    """
+    content = ranks_content(ranks_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, encoder = codec(content)
+        for batch in batches:
+            for part, texts in text_batches(batch, "text"):
+                encoded = encoder.encode(texts)
+                ends = np.cumsum([0, *(len(raw) // 4 for raw in encoded)], dtype=np.int32)
+                ids = np.frombuffer(b"".join(encoded), "<i4")
+                yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """(doc_id, text) for every row of ``encoded`` (doc_id, ids).
+
+    Null ids give an empty text. Ids that were cut inside a character give U+FFFD for its incomplete bytes.
+    """
+    content = ranks_content(ranks_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe, _ = codec(content)
+        for batch in batches:
+            texts = [bpe.decode(np.asarray(ids or [], np.int64)).decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(run, "doc_id long, text string")
