@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.jobs import models, ratings
 from cinelytics.operators import ml
+from cinelytics.streaming import ratings_rollup
 
 SIZE = {"trees": 4, "rounds": 3}
 
@@ -128,3 +129,14 @@ def test_rating_stream_goes_on_after_a_stop(spark, folder, tmp_path):
     second = ratings.ratings_stream_rollup(spark, str(tmp_path / "in"), str(tmp_path / "state"))
     rows = lambda df: sorted((r.movie_id, r.ratings, r.users, round(r.mean_rating, 9), r.first_ts, r.last_ts) for r in df.collect())
     assert rows(second) == rows(ratings.ratings_stream_rollup(spark, folder))
+
+
+def test_rating_stream_doesn_t_depend_on_batches(spark, tmp_path):
+    """Ratings made up for the test: redelivered in a file, in later files, late, and without a time."""
+    files = [[(1, 7, 4, 50), (1, 7, 4, 50), (2, 7, 2, 60), (3, 8, 5, None)], [(1, 7, 4, 50), (2, 7, 3, 10)], [(3, 8, 5, None), (2, 7, 3, 10), (2, 7, 2, 60)]]
+    for number, rows in enumerate(files):
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long").coalesce(1).write.parquet(str(tmp_path / f"ratings.parquet{number}"))
+    for name, size, batches in (("together", ratings_rollup.BATCH_BYTES, 1), ("apart", 1, 3)):
+        found = ratings_rollup.run_rollup(spark, ratings_rollup.ratings_stream(spark, str(tmp_path), batch_bytes=size), str(tmp_path / name))
+        assert sorted(map(tuple, found.collect())) == [(7, 3, 2, 3.0, 10, 60), (8, 1, 1, 5.0, None, None)]
+        assert len(list((tmp_path / name / "checkpoint" / "commits").glob("[0-9]*"))) == batches
