@@ -1,10 +1,10 @@
 """Films whose daily number of ratings suddenly rises, watched while ratings arrive.
 
-Redelivered ratings are removed by streaming de-duplication over the whole row. Each
-micro-batch then adds one small table, its new ratings counted per film and day, and
-a table of the surges that it started or ended. A late rating counts on its own day, so it
-can end surges of the following weeks: these appear as changes too. A batch that is
-repeated after a restart replaces its own tables, so nothing is counted twice.
+Redelivered ratings count once. Each micro-batch adds one small table, its new ratings
+counted per film and day, and a table of the surges that it started or ended. A late rating
+counts on its own day, so it can end surges of the following weeks: these appear as changes
+too. A batch that is repeated after a restart replaces its own tables, so nothing is counted
+twice.
 
 Scale: ratings are combined per film and day before any shuffle by film, so a film with a
 large share of all ratings is one row a day. A batch looks only at its own films, and at days
@@ -18,6 +18,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelytics.streaming.ratings_rollup import take_in_new
+
 DAILY_COLUMNS = "movie_id long, day date, ratings long, rating_sum long, rated long"
 
 
@@ -34,8 +36,7 @@ class SurgeWatch:
 
     def take_in(self, stream: DataFrame) -> None:
         """Count the ratings that have arrived since the last call."""
-        stream.dropDuplicates(["user_id", "movie_id", "rating", "ts"]).writeStream.foreachBatch(self._add).option(
-            "checkpointLocation", os.path.join(self.root, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+        take_in_new(stream, self._add, self.root)
 
     def by_day(self) -> DataFrame:
         """(movie_id, day, ratings, mean_rating, prior_daily, surge) for each day on which a film was rated."""

@@ -62,6 +62,16 @@ def test_late_ratings_end_a_surge_and_repeated_batches_count_once(spark, tmp_pat
     assert changes() == [(0, 100, True), (1, 90, True), (1, 100, False)]
 
 
+def test_small_files_are_watched_together(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "watch")
+    for name in range(4):
+        arrive(spark, data, str(name), ratings_of(1, 100 + name, range(3)) + ratings_of(1, 100, range(3)))
+    watch = SurgeWatch(spark, root)
+    watch.take_in(ratings_stream(spark, data))
+    assert sorted(r.ratings for r in watch.by_day().collect()) == [3, 3, 3, 3]
+    assert len(os.listdir(os.path.join(root, "checkpoint", "offsets"))) == 2  # one batch and its checksum
+
+
 def test_no_ratings_have_no_surges(spark, tmp_path):
     arrive(spark, str(tmp_path), "", [])
     assert audience.word_of_mouth_monitor(spark, str(tmp_path)).count() == 0
