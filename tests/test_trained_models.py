@@ -140,3 +140,7 @@ def test_rating_stream_doesn_t_depend_on_batches(spark, tmp_path):
         found = ratings_rollup.run_rollup(spark, ratings_rollup.ratings_stream(spark, str(tmp_path), batch_bytes=size), str(tmp_path / name))
         assert sorted(map(tuple, found.collect())) == [(7, 3, 2, 3.0, 10, 60), (8, 1, 1, 5.0, None, None)]
         assert len(list((tmp_path / name / "checkpoint" / "commits").glob("[0-9]*"))) == batches
+
+
+def test_large_training_sets_are_shared_between_tasks(spark):
+    assert ml.training_rows(spark.range(60_000)).rdd.getNumPartitions() == 3
