@@ -144,3 +144,7 @@ def test_rating_stream_doesn_t_depend_on_batches(spark, tmp_path):
 
 def test_large_training_sets_are_shared_between_tasks(spark):
     assert ml.training_rows(spark.range(60_000)).rdd.getNumPartitions() == 3
+
+
+def test_rows_of_a_forest_remember_their_nodes():
+    assert ml.estimator("random_forest").getCacheNodeIds()
