@@ -13,6 +13,7 @@ from cinelytics.jobs import sqlparts as q
 from cinelytics.jobs.catalogue import MOVIE_COLUMNS, typed_catalogue
 from cinelytics.operators import films, quality
 from cinelytics.operators.quantiles import exact_quantiles
+from cinelytics.operators.spreading import spread
 from cinelytics.operators.stats import with_single_row
 from cinelytics.session import fresh_path
 from cinelytics.sources import read_table, write_table
@@ -130,8 +131,8 @@ def duplicate_report(spark: SparkSession, data_dir: str, tables: list[str] | Non
     """Rows, distinct rows and fully repeated rows of each raw table."""
     out = None
     for t in tables or RAW_TABLES:
-        df = read_table(spark, data_dir, t)
-        grouped = df.groupBy(*df.columns).count()
+        rows = spread(quality.compact_rows(read_table(spark, data_dir, t)))
+        grouped = rows.groupBy(*rows.columns).count()
         one = grouped.agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
             F.lit(t).alias("table_name"), F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "distinct_rows")
         out = one if out is None else out.unionByName(one)

@@ -40,10 +40,18 @@ def short_values(df: DataFrame) -> list[Column]:
     return [short(field) for field in df.schema]
 
 
+def compact_rows(df: DataFrame) -> DataFrame:
+    """Rows that are equal where those of ``df`` are, with a 256-bit digest in place of all texts and lists."""
+    wide = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    own = {f"v{i}": (F.col(f"`{field.name}`"), isinstance(field.dataType, wide)) for i, field in enumerate(df.schema)}
+    texts = [value.alias(name) for name, (value, is_wide) in own.items() if is_wide]
+    digest = [F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256)).alias("texts")] if texts else []
+    return df.select(*(value.alias(name) for name, (value, is_wide) in own.items() if not is_wide), *digest)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One-row frame with the number of distinct rows (nulls equal to nulls)."""
-    short = df.select(*(value.alias(f"v{i}") for i, value in enumerate(short_values(df))))
-    return short.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return compact_rows(df).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def distinct_counts(df: DataFrame, suffix: str = "") -> DataFrame:
