@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions import titles
 from cinelytics.functions.dates import epoch_to_utc_ntz
 from cinelytics.jobs import sqlparts as q
+from cinelytics.operators.spreading import spread
 from cinelytics.session import fresh_path
 from cinelytics.sources import read_table, write_table
 from cinelytics.streaming.ratings_rollup import ratings_stream, run_rollup
@@ -57,7 +58,7 @@ FROM (SELECT DISTINCT * FROM ratings) GROUP BY user_id
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and mean rating per film and UTC calendar month, with the film's running total."""
-    r = _ratings(spark, data_dir).dropDuplicates()
+    r = spread(_ratings(spark, data_dir), "user_id", "movie_id").dropDuplicates()
     month = F.trunc(F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")), "month")
     g = r.groupBy("movie_id", month.alias("month")).agg(F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating"))
     w = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
