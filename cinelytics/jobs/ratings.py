@@ -40,12 +40,19 @@ LOAD_RATINGS_SQL = "SELECT user_id, movie_id, rating, make_timestamp(ts * 100000
 
 
 def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: ratings, distinct films, mean rating, first/last rating time and active UTC days."""
-    r = _ratings(spark, data_dir).dropDuplicates()
-    return r.groupBy("user_id").agg(
-        F.count("*").alias("ratings"), F.countDistinct("movie_id").alias("films"), F.avg("rating").alias("mean_rating"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.countDistinct(F.floor(F.col("ts") / 86400)).alias("active_days"),
+    """Per user: ratings, distinct films, mean rating, first/last rating time and active UTC days.
+
+    Distinct films and distinct days are found apart from each other, then counted together.
+    """
+    r = _ratings(spark, data_dir)
+    by_film = spread(r, "user_id", "movie_id").dropDuplicates().groupBy("user_id", "movie_id").agg(
+        F.count("*").alias("ratings"), F.count("rating").alias("rated"), F.sum("rating").alias("total"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    days = spread(r.select("user_id", F.floor(F.col("ts") / 86400).alias("day"))).distinct()
+    return by_film.unionByName(days, allowMissingColumns=True).groupBy("user_id").agg(
+        F.sum("ratings").alias("ratings"), F.count("movie_id").alias("films"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.count("day").alias("active_days"),
     )
 
 
