@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cinelytics.llm.encoding import text_batches
 from cinelytics.llm.suffix_order import equal_prefixes
 from cinelytics.session import fresh_path
-from cinelytics.sources.stages import written_once
+from cinelytics.sources.stages import hadoop_path, written_once
 
 LENGTH = 50
 GRAM = 16
@@ -279,7 +279,8 @@ def _without_repeats(docs: DataFrame, report: bool) -> DataFrame:
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" if report else docs.schema
     table = f"text_slices_{uuid.uuid4().hex}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _slices(docs).write.bucketBy(parts, "slice").option("path", fresh_path(spark, "text_slices")).saveAsTable(table)
+    folder = fresh_path(spark, "text_slices")
+    _slices(docs).write.bucketBy(parts, "slice").option("path", folder).option("compression", "zstd").saveAsTable(table)
     slices = spark.table(table)
     buckets = 1 + (slices.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_BYTES
 
@@ -344,6 +345,9 @@ def _without_repeats(docs: DataFrame, report: bool) -> DataFrame:
     earlier = answered(texts.groupBy("bucket").applyInArrow(earlier_windows, answer), "earlier")
     result = written_once(slices.join(shared, "slice", "left").join(earlier, "slice", "left").mapInArrow(finish, schema), "without_repeats")
     spark.sql(f"DROP TABLE {table}")
+    # The table's files stay when it is dropped, as they lie in a folder of their own.
+    fs, path = hadoop_path(spark, folder)
+    fs.delete(path, True)
     return result
 
 
