@@ -94,3 +94,19 @@ def test_similar_items_don_t_depend_on_blocks(spark, monkeypatch):
         for item, other, common in table.itertuples(index=False):
             counts[item, other] = counts.get((item, other), 0) + common
     assert counts == {(a, b): len(teams[a] & teams[b]) for a in teams for b in teams if a < b and teams[a] & teams[b]}
+
+
+def test_counts_of_two_items_stay_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(co_occurrence, "BLOCK", 100)
+    monkeypatch.setattr(co_occurrence, "HELD", 30)
+    pairs = [(item, team) for team in range(60) for item in range(25) if (item * 5 + team * team) % (2 + team % 4) == 0]
+    memberships = spark.createDataFrame(pairs, "item long, team long").repartition(7)
+    teams = {i: {t for item, t in pairs if item == i} for i in range(25)}
+    expected = []
+    for a in teams:
+        shared = [(-len(teams[a] & teams[b]) / len(teams[a] | teams[b]), b) for b in teams if b != a and teams[a] & teams[b]]
+        expected += [(a, rank, b, len(teams[a] & teams[b]), -s) for rank, (s, b) in enumerate(sorted(shared)[:3], 1)]
+    found = co_occurrence.most_similar(memberships, 3)
+    assert sorted(map(tuple, found.collect())) == expected
+    # Partial counts of a pair would have to be added up between tasks.
+    assert "sum(common" not in found._jdf.queryExecution().executedPlan().toString()
