@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from cinelytics.jobs import social
+from cinelytics.operators import shared_membership
 from cinelytics.operators.shared_membership import influence
+from cinelytics.sources.stages import written_in_buckets
 
 
 def dense_influence(pairs: set[tuple]) -> dict:
@@ -41,3 +43,17 @@ def test_actor_influence_of_all_credits(spark, small_dir):
 
 def test_nobody(spark):
     assert influence(spark.createDataFrame([], "member string, team long")).count() == 0
+
+
+def test_links_stay_in_their_buckets(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name, column):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return written_in_buckets(df, name, column)
+
+    monkeypatch.setattr(shared_membership, "written_in_buckets", noted)
+    influence(spark.createDataFrame([("a", 1), ("b", 1), ("b", 2)], "member string, team long"), close=0.5)
+    last = plans[-1]
+    # Sums by group and sums by member are all that a round moves.
+    assert last[0] == "influence/state" and last[1].count("Exchange hashpartitioning") <= 2
