@@ -110,3 +110,10 @@ def test_counts_of_two_items_stay_in_one_task(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected
     # Partial counts of a pair would have to be added up between tasks.
     assert "sum(common" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_items_are_counted_once(spark):
+    for items in ((1, 2), (1, 5), (-(2**62), 2**62)):
+        found = co_occurrence.most_similar(spark.createDataFrame([(item, 1) for item in items], "item long, team long"), 3)
+        assert sorted(map(tuple, found.collect())) == [(items[0], 1, items[1], 1, 1.0), (items[1], 1, items[0], 1, 1.0)]
+    assert co_occurrence.most_similar(spark.createDataFrame([], "item long, team long"), 3).count() == 0
